@@ -1,0 +1,127 @@
+"""A settlement ledger kept current by merging increments of the feeds.
+
+The ledger holds one row per settlement: its stage (OPEN, RESERVED or
+COMPLETED) and release times. An increment is the set of rows that landed in
+one period. Merging recomputes the state of only the settlements the
+increment touches, from everything landed so far, and keeps per settlement
+whichever of the stored and the new row is further along; a settlement never
+moves back. Each merge writes a new version of the table (a ``version=N``
+partition), so readers always see a complete ledger and a failed merge leaves
+the previous version intact. Merging the same increment twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.columns import utc_date
+from . import barriers, trades
+
+OPEN, RESERVED, COMPLETED = "OPEN", "RESERVED", "COMPLETED"
+LEDGER_COLUMNS = ["settlement_id", "state", "start_ts", "ready_ts", "completed_ts"]
+
+
+@dataclass
+class Increment:
+    """New rows of one period, and every row landed up to its end."""
+    new_instructions: DataFrame
+    new_receipts: DataFrame
+    new_status_reports: DataFrame
+    instructions: DataFrame
+    receipts: DataFrame
+    status_reports: DataFrame
+
+
+def daily_increments(feeds) -> list[Increment]:
+    """Split the feeds into one increment per UTC day of landing or arrival.
+
+    Only the list of distinct days reaches the driver.
+    """
+    inst_day = utc_date("landed_ts")
+    resp_day = utc_date("response_ts")
+    days = (feeds.instructions.select(inst_day.alias("d"))
+            .union(feeds.receipts.select(resp_day.alias("d")))
+            .union(feeds.status_reports.select(resp_day.alias("d")))
+            .distinct().orderBy("d").collect())
+    out = []
+    for (day,) in days:
+        out.append(Increment(
+            feeds.instructions.where(inst_day == F.lit(day)),
+            feeds.receipts.where(resp_day == F.lit(day)),
+            feeds.status_reports.where(resp_day == F.lit(day)),
+            feeds.instructions.where(inst_day <= F.lit(day)),
+            feeds.receipts.where(resp_day <= F.lit(day)),
+            feeds.status_reports.where(resp_day <= F.lit(day))))
+    return out
+
+
+def stage_of(ready: str = "ready_ts", completed: str = "completed_ts"):
+    return (F.when(F.col(completed).isNotNull(), F.lit(COMPLETED))
+            .when(F.col(ready).isNotNull(), F.lit(RESERVED)).otherwise(F.lit(OPEN)))
+
+
+def _rank(state_col):
+    return (F.when(state_col == COMPLETED, 2).when(state_col == RESERVED, 1)
+            .when(state_col == OPEN, 0))
+
+
+def ledger_rows(settled: DataFrame) -> DataFrame:
+    return settled.select("settlement_id", stage_of().alias("state"), "start_ts", "ready_ts",
+                          "completed_ts")
+
+
+def merge_rows(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Keep, per settlement, the update unless the stored row is further along."""
+    if current is None:
+        return updates.select(*LEDGER_COLUMNS)
+    cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in LEDGER_COLUMNS])
+    upd = updates.select(*[F.col(c).alias(f"upd_{c}") for c in LEDGER_COLUMNS])
+    joined = cur.join(upd, F.col("cur_settlement_id") == F.col("upd_settlement_id"), "full_outer")
+    take_update = F.col("upd_settlement_id").isNotNull() & (
+        F.col("cur_settlement_id").isNull()
+        | (_rank(F.col("upd_state")) >= _rank(F.col("cur_state"))))
+    return joined.select(*[F.when(take_update, F.col(f"upd_{c}")).otherwise(F.col(f"cur_{c}")).alias(c)
+                           for c in LEDGER_COLUMNS])
+
+
+class Ledger:
+    """A versioned ledger table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _versions(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(self.path)
+            df.limit(0).collect()
+            return df
+        except AnalysisException:
+            return None
+
+    def current(self) -> DataFrame | None:
+        versions = self._versions()
+        if versions is None:
+            return None
+        latest = versions.select(F.max("version")).scalar()
+        return versions.where(F.col("version") == latest).select(*LEDGER_COLUMNS)
+
+    def merge(self, increment: Increment,
+              deadline_seconds: float = barriers.DEADLINE_SECONDS) -> None:
+        touched = (increment.new_instructions.select(F.col("instruction_id").alias("settlement_id"))
+                   .union(increment.new_receipts.select("settlement_id"))
+                   .union(increment.new_status_reports.select("settlement_id"))
+                   .distinct())
+        instructions = increment.instructions.join(
+            touched.withColumnRenamed("settlement_id", "instruction_id"), "instruction_id", "left_semi")
+        receipts = increment.receipts.join(touched, "settlement_id", "left_semi")
+        reports = increment.status_reports.join(touched, "settlement_id", "left_semi")
+        settled = barriers.settle(trades.open_settlements(instructions), receipts, reports,
+                                  deadline_seconds)
+        versions = self._versions()
+        version = 0 if versions is None else versions.select(F.max("version")).first()[0] + 1
+        merged = merge_rows(self.current(), ledger_rows(settled))
+        merged.write.parquet(f"{self.path}/version={version}")
