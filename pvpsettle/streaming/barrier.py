@@ -1,0 +1,208 @@
+"""The settlement life cycle as one stateful operator keyed by settlement id.
+
+Instructions, reservation receipts and payment status reports are tagged and
+unioned; Spark groups them by ``settlement_id`` and calls :func:`advance` with
+the new events of a key and its stored state. Any arrival order works: events
+before the instruction are kept until it lands, and late copies after a
+decision are ignored.
+
+Life cycle of a settlement (times are event times from the data):
+
+* OPEN: waiting for a successful receipt on every leg within
+  ``[start_ts, start_ts + deadline]``. When all legs are reserved it becomes
+  READY at the later leg's earliest success and a ``reservation/RELEASED``
+  event publishes the payment requests. When event time passes the deadline
+  first, a ``reservation/TIMEOUT`` event closes it.
+* READY: the same for status reports within ``[ready_ts, ready_ts + deadline]``,
+  ending in ``payment/RELEASED`` (completed) or ``payment/TIMEOUT``.
+* DONE: a marker that ignores redelivered messages, kept for ``horizon``.
+
+Events without an instruction are dropped after ``horizon`` of event time.
+State per key is bounded by the events of one settlement within the horizon.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
+
+INSTRUCTION, RESERVATION, PAYMENT = "instruction", "reservation", "payment"
+RELEASED, TIMEOUT = "RELEASED", "TIMEOUT"
+OPEN, READY, DONE = "OPEN", "READY", "DONE"
+
+# Columns the operator reads. Times are epoch microseconds.
+INPUT_COLUMNS = ["settlement_id", "kind", "event_us", "start_us", "landed_us", "context",
+                 "leg_no", "success", "response_us"]
+
+STATE_SCHEMA = StructType([StructField("state", StringType())])
+
+OUTPUT_SCHEMA = StructType([
+    StructField("settlement_id", StringType()),
+    StructField("stage", StringType()),
+    StructField("outcome", StringType()),
+    StructField("final_outcome", StringType()),
+    StructField("start_us", LongType()),
+    StructField("ready_us", LongType()),
+    StructField("completed_us", LongType()),
+    StructField("landed_us", LongType()),
+    StructField("event_us", LongType()),
+    StructField("n_legs", IntegerType()),
+    StructField("context", StringType()),
+    StructField("answers", StringType()),
+])
+
+
+def _earliest(answers: list, request_us: int, deadline_us: int, n_legs: int):
+    """Per leg: earliest success and earliest refusal within the window."""
+    ok = [None] * n_legs
+    refused = [None] * n_legs
+    end = request_us + deadline_us
+    for leg, success, ts in answers:
+        if leg is None or not 0 <= leg < n_legs or not request_us <= ts <= end:
+            continue
+        slot = ok if success else refused
+        if slot[leg] is None or ts < slot[leg]:
+            slot[leg] = ts
+    return ok, refused
+
+
+def _final_reservation(refused, ok) -> str:
+    return ("RESERVATION_REFUSED"
+            if any(r is not None and o is None for o, r in zip(ok, refused))
+            else "RESERVATION_TIMEOUT")
+
+
+def _final_payment(refused, ok) -> str:
+    if any(o is not None for o in ok):
+        return "PARTIALLY_PAID"
+    if any(r is not None for r in refused):
+        return "PAYMENT_REFUSED"
+    return "PAYMENT_TIMEOUT"
+
+
+class Lifecycle:
+    """Pure state transitions of one settlement; :func:`advance` adapts it to Spark."""
+
+    def __init__(self, settlement_id: str, stored: str | None, deadline_us: int, horizon_us: int):
+        self.sid = settlement_id
+        self.deadline_us, self.horizon_us = deadline_us, horizon_us
+        s = json.loads(stored) if stored else {}
+        self.phase = s.get("phase", OPEN)
+        self.ctx = s.get("ctx")
+        self.res = [tuple(a) for a in s.get("res", [])]
+        self.pay = [tuple(a) for a in s.get("pay", [])]
+        self.ready_us = s.get("ready_us")
+        self.res_ok = s.get("res_ok")
+        self.last_us = s.get("last_us", 0)
+        self.forget_us = s.get("forget_us")
+        self.out: list[dict] = []
+
+    def dump(self) -> str:
+        return json.dumps({"phase": self.phase, "ctx": self.ctx, "res": self.res, "pay": self.pay,
+                           "ready_us": self.ready_us, "res_ok": self.res_ok,
+                           "last_us": self.last_us, "forget_us": self.forget_us})
+
+    def add(self, kind: str, row) -> None:
+        self.last_us = max(self.last_us, int(row.event_us))
+        if self.phase == DONE:
+            return
+        if kind == INSTRUCTION:
+            if self.ctx is None:
+                ctx = json.loads(row.context)
+                ctx["start_us"], ctx["landed_us"] = int(row.start_us), int(row.landed_us)
+                self.ctx = ctx
+        elif row.success is not None and not pd.isna(row.success) and not pd.isna(row.leg_no):
+            answer = (int(row.leg_no), bool(row.success), int(row.response_us))
+            target = self.res if kind == RESERVATION else self.pay
+            if answer not in target:
+                target.append(answer)
+
+    def _emit(self, stage, outcome, final, event_us, answers=None):
+        ctx = self.ctx
+        self.out.append({
+            "settlement_id": self.sid, "stage": stage, "outcome": outcome, "final_outcome": final,
+            "start_us": ctx["start_us"], "ready_us": self.ready_us,
+            "completed_us": answers and answers.get("completed_us"),
+            "landed_us": ctx["landed_us"], "event_us": event_us, "n_legs": len(ctx["legs"]),
+            "context": json.dumps(ctx), "answers": json.dumps(answers or {"reserved": self.res_ok})})
+
+    def _close(self, now_us: int) -> None:
+        self.phase = DONE
+        self.res, self.pay = [], []
+        self.forget_us = max(self.last_us, now_us) + self.horizon_us
+
+    def evaluate(self, watermark_us: int) -> int | None:
+        """Advance the life cycle; return the event time of the next timer."""
+        if self.phase == DONE:
+            return self.forget_us
+        if self.ctx is None:
+            return self.last_us + self.horizon_us
+        n = len(self.ctx["legs"])
+        start = self.ctx["start_us"]
+        event_now = max(self.last_us, watermark_us)
+        if self.phase == OPEN:
+            ok, refused = _earliest(self.res, start, self.deadline_us, n)
+            if all(o is not None for o in ok):
+                self.ready_us = max([start, *ok])
+                self.res_ok = ok
+                self.phase = READY
+                self._emit(RESERVATION, RELEASED, None, max(self.ready_us, self.ctx["landed_us"]))
+            elif watermark_us > start + self.deadline_us:
+                self._emit(RESERVATION, TIMEOUT, _final_reservation(refused, ok), event_now)
+                self._close(watermark_us)
+                return self.forget_us
+            else:
+                return start + self.deadline_us
+        if self.phase == READY:
+            ok, refused = _earliest(self.pay, self.ready_us, self.deadline_us, n)
+            if all(o is not None for o in ok):
+                completed = max([self.ready_us, *ok])
+                self._emit(PAYMENT, RELEASED, "COMPLETED", max(completed, self.ctx["landed_us"]),
+                           {"reserved": self.res_ok, "paid": ok, "completed_us": completed})
+                self._close(watermark_us)
+            elif watermark_us > self.ready_us + self.deadline_us:
+                self._emit(PAYMENT, TIMEOUT, _final_payment(refused, ok), event_now,
+                           {"reserved": self.res_ok, "paid": ok})
+                self._close(watermark_us)
+            else:
+                return self.ready_us + self.deadline_us
+        return self.forget_us
+
+
+def make_advance(deadline_seconds: float, horizon_seconds: float):
+    """The function given to ``applyInPandasWithState``."""
+    deadline_us = int(deadline_seconds * 1_000_000)
+    horizon_us = int(horizon_seconds * 1_000_000)
+
+    def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (sid,) = key
+        if sid is None:
+            # Heartbeats only move event time forward.
+            for _ in batches:
+                pass
+            return
+        watermark_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
+        stored = state.get[0] if state.exists else None
+        life = Lifecycle(sid, stored, deadline_us, horizon_us)
+        if state.hasTimedOut:
+            if life.phase == DONE or life.ctx is None:
+                state.remove()
+                return
+        else:
+            frames = [b for b in batches if len(b)]
+            if frames:
+                events = pd.concat(frames).sort_values("event_us", kind="stable")
+                for row in events.itertuples(index=False):
+                    life.add(row.kind, row)
+        timer_us = life.evaluate(watermark_us)
+        state.update((life.dump(),))
+        if timer_us is not None:
+            # A timer must lie ahead of the current watermark.
+            state.setTimeoutTimestamp(max(timer_us // 1000 + 1, watermark_us // 1000 + 1))
+        if life.out:
+            yield pd.DataFrame(life.out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+    return advance

@@ -1,0 +1,119 @@
+"""Streaming settlement: feeds in, life-cycle events out.
+
+``settlement_events`` builds the stateful query over three streaming feeds;
+``decode_events`` turns its output into typed columns. The event table holds
+one row per decision: ``reservation`` RELEASED (payment requests published),
+``reservation`` TIMEOUT, ``payment`` RELEASED (completed) and ``payment``
+TIMEOUT. Every other view (completions, barriers, outcomes, notifications,
+traces, metrics) is a projection of it.
+"""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
+
+from ..functions.columns import fx_trade_legs, is_complete
+from ..operators.barriers import DEADLINE_SECONDS
+from . import barrier
+
+# Event time a feed may run behind its own newest row before rows count as late.
+WATERMARK_DELAY = "10 seconds"
+# How long events wait for their instruction, and decided settlements ignore copies.
+HORIZON_SECONDS = 3600.0
+
+CONTEXT_SCHEMA = StructType([
+    StructField("legs", ArrayType(StructType([
+        StructField("amount", StringType()), StructField("currency", StringType()),
+        StructField("delivery_bic", StringType()), StructField("receiving_bic", StringType())]))),
+    StructField("buy_currency", StringType()), StructField("buy_amount", StringType()),
+    StructField("sell_currency", StringType()), StructField("sell_amount", StringType()),
+])
+
+ANSWERS_SCHEMA = StructType([
+    StructField("reserved", ArrayType(LongType())), StructField("paid", ArrayType(LongType())),
+])
+
+
+def _context() -> F.Column:
+    legs = F.transform(fx_trade_legs(), lambda leg: F.struct(
+        leg.getField("amount").cast("string").alias("amount"),
+        leg.getField("currency").alias("currency"),
+        leg.getField("delivery_bic").alias("delivery_bic"),
+        leg.getField("receiving_bic").alias("receiving_bic")))
+    return F.to_json(F.struct(legs.alias("legs"), "buy_currency",
+                              F.col("buy_amount").cast("string").alias("buy_amount"),
+                              "sell_currency", F.col("sell_amount").cast("string").alias("sell_amount")))
+
+
+def _null(name: str, dtype: str) -> F.Column:
+    return F.lit(None).cast(dtype).alias(name)
+
+
+def instruction_events(instructions: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Complete instructions (and heartbeats) as events timed by their landing."""
+    return (instructions.where(F.col("instruction_id").isNull() | is_complete())
+            .select(F.col("instruction_id").alias("settlement_id"),
+                    F.lit(barrier.INSTRUCTION).alias("kind"),
+                    F.col("landed_ts").alias("event_ts"),
+                    F.unix_micros("received_ts").alias("start_us"),
+                    F.unix_micros("landed_ts").alias("landed_us"),
+                    _context().alias("context"),
+                    _null("leg_no", "int"), _null("success", "boolean"), _null("response_us", "bigint"))
+            .withWatermark("event_ts", delay))
+
+
+def response_events(responses: DataFrame, kind: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Responses with a known success flag (and heartbeats) as events timed by arrival."""
+    return (responses.where(F.col("settlement_id").isNull() | F.col("success").isNotNull())
+            .select("settlement_id", F.lit(kind).alias("kind"),
+                    F.col("response_ts").alias("event_ts"),
+                    _null("start_us", "bigint"), _null("landed_us", "bigint"), _null("context", "string"),
+                    "leg_no", "success", F.unix_micros("response_ts").alias("response_us"))
+            .withWatermark("event_ts", delay))
+
+
+def settlement_events(instructions: DataFrame, receipts: DataFrame, status_reports: DataFrame,
+                      deadline_seconds: float = DEADLINE_SECONDS,
+                      horizon_seconds: float = HORIZON_SECONDS,
+                      delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Life-cycle events of every settlement, from three (streaming) feeds."""
+    # Ship the state machine with the plan, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(barrier)
+    events = (instruction_events(instructions, delay)
+              .unionByName(response_events(receipts, barrier.RESERVATION, delay))
+              .unionByName(response_events(status_reports, barrier.PAYMENT, delay))
+              .withColumn("event_us", F.unix_micros("event_ts")))
+    return (events.select("event_ts", *barrier.INPUT_COLUMNS)
+            .groupBy("settlement_id")
+            .applyInPandasWithState(barrier.make_advance(deadline_seconds, horizon_seconds),
+                                    barrier.OUTPUT_SCHEMA, barrier.STATE_SCHEMA, "append",
+                                    "EventTimeTimeout"))
+
+
+def decode_events(raw: DataFrame) -> DataFrame:
+    """Typed view of the event table."""
+    ctx = F.from_json("context", CONTEXT_SCHEMA)
+    ans = F.from_json("answers", ANSWERS_SCHEMA)
+    amount = DecimalType(18, 2)
+    legs = F.transform(ctx.getField("legs"), lambda leg, i: F.struct(
+        leg.getField("amount").cast(amount).alias("amount"),
+        leg.getField("currency").alias("currency"),
+        leg.getField("delivery_bic").alias("delivery_bic"),
+        leg.getField("receiving_bic").alias("receiving_bic"),
+        F.timestamp_micros(F.get(ans.getField("reserved"), i)).alias("reserved_ts"),
+        F.timestamp_micros(F.get(ans.getField("paid"), i)).alias("paid_ts")))
+    return raw.select(
+        "settlement_id", "stage", "outcome", "final_outcome",
+        F.timestamp_micros("start_us").alias("start_ts"),
+        F.timestamp_micros("ready_us").alias("ready_ts"),
+        F.timestamp_micros("completed_us").alias("completed_ts"),
+        F.timestamp_micros("landed_us").alias("landed_ts"),
+        F.timestamp_micros("event_us").alias("event_ts"),
+        ctx.getField("buy_currency").alias("buy_currency"),
+        ctx.getField("buy_amount").cast(amount).alias("buy_amount"),
+        ctx.getField("sell_currency").alias("sell_currency"),
+        ctx.getField("sell_amount").cast(amount).alias("sell_amount"),
+        legs.alias("legs"))

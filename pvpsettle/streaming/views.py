@@ -1,0 +1,70 @@
+"""Projections of the settlement event table (batch or streaming)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions import messages as msg
+from ..functions.columns import millis_between
+
+
+def _is(stage: str, outcome: str | None = None):
+    cond = F.col("stage") == stage
+    return cond & (F.col("outcome") == outcome) if outcome else cond
+
+
+def completions(events: DataFrame) -> DataFrame:
+    return (events.where(_is("payment", "RELEASED"))
+            .select("settlement_id", "start_ts", "ready_ts", "completed_ts",
+                    millis_between("start_ts", "completed_ts").alias("latency_ms"),
+                    "buy_currency", "buy_amount", "sell_currency", "sell_amount"))
+
+
+def reservation_barrier(events: DataFrame) -> DataFrame:
+    return (events.where(_is("reservation"))
+            .select("settlement_id", "start_ts", "outcome",
+                    F.when(F.col("outcome") == "RELEASED", F.col("ready_ts")).alias("released_ts")))
+
+
+def payment_barrier(events: DataFrame) -> DataFrame:
+    return (events.where(_is("payment"))
+            .select("settlement_id", "ready_ts", "outcome",
+                    F.when(F.col("outcome") == "RELEASED", F.col("completed_ts")).alias("released_ts")))
+
+
+def outcomes(events: DataFrame) -> DataFrame:
+    return (events.where(F.col("final_outcome").isNotNull())
+            .select("settlement_id", F.col("final_outcome").alias("outcome"), "ready_ts",
+                    "completed_ts"))
+
+
+def notifications(events: DataFrame) -> DataFrame:
+    return (events.where(_is("payment", "RELEASED"))
+            .select("settlement_id", "completed_ts", "buy_currency", "buy_amount",
+                    "sell_currency", "sell_amount", msg.notification_text().alias("text")))
+
+
+def _row(leg_no, ts, direction, msg_type, text):
+    return F.struct(leg_no.cast("int").alias("leg_no"), ts.alias("ts"),
+                    F.lit(direction).alias("direction"), F.lit(msg_type).alias("msg_type"),
+                    text.alias("text"))
+
+
+def trace(events: DataFrame) -> DataFrame:
+    """The ten ISO 20022 messages of each completed settlement."""
+    def per_leg(leg, i):
+        c, a = leg.getField("currency"), leg.getField("amount")
+        d, r = leg.getField("delivery_bic"), leg.getField("receiving_bic")
+        return F.array(
+            _row(i, F.col("start_ts"), "out", msg.CAMT_050, msg.reservation_text(c, a, d)),
+            _row(i, leg.getField("reserved_ts"), "in", msg.CAMT_025, msg.receipt_text(c, a, d)),
+            _row(i, F.col("ready_ts"), "out", msg.PACS_009, msg.payment_text(c, a, d, r)),
+            _row(i, leg.getField("paid_ts"), "in", msg.PACS_002, msg.status_report_text(c, a, d, r)))
+
+    none = F.lit(None).cast("int")
+    rows = F.concat(
+        F.array(_row(none, F.col("start_ts"), "in", msg.FXTR_014, msg.instruction_text())),
+        F.flatten(F.transform("legs", per_leg)),
+        F.array(_row(none, F.col("completed_ts"), "out", msg.FXTR_017, msg.notification_text())))
+    return events.where(_is("payment", "RELEASED")).select("settlement_id", F.inline(rows))
