@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
 INSTRUCTION, RESERVATION, PAYMENT = "instruction", "reservation", "payment"
+HEARTBEAT = "heartbeat"
 RELEASED, TIMEOUT = "RELEASED", "TIMEOUT"
 OPEN, READY, DONE = "OPEN", "READY", "DONE"
 
@@ -180,9 +181,11 @@ def make_advance(deadline_seconds: float, horizon_seconds: float):
     def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (sid,) = key
         if sid is None:
-            # Heartbeats only move event time forward.
-            for _ in batches:
-                pass
+            # Heartbeats move event time forward; pass the latest one on to followers.
+            latest = max((int(b["event_us"].max()) for b in batches if len(b)), default=None)
+            if latest is not None:
+                yield pd.DataFrame([{"settlement_id": None, "stage": HEARTBEAT, "event_us": latest}],
+                                   columns=[f.name for f in OUTPUT_SCHEMA.fields])
             return
         watermark_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
         stored = state.get[0] if state.exists else None

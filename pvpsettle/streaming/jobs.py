@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_complete, millis_between, utc_hour
-from ..operators import demand, metrics
+from ..functions.columns import fx_trade_legs, is_complete, millis_between
+from ..operators import demand, metrics, trades
+from ..operators.quality import response_messages
+from ..plans import reports, settlement as batch_settlement
+from ..plans.landing import LANDED_RESPONSES_SQL
+from ..plans.settlement_sql import SETTLEMENT_STAGES
 from ..session import work_dir
 from ..sources import landing
 from ..sources.feeds import read_table
@@ -22,6 +26,27 @@ from . import replay
 from .settlement import decode_events, settlement_events
 from .views import completions, notifications, outcomes, payment_barrier, reservation_barrier, trace
 
+# Reference SQL: each streaming job ends in the same rows as its batch form.
+STREAMED_COMPLETIONS_SQL = batch_settlement.COMPLETED_SETTLEMENTS_SQL
+STREAMED_OUTCOMES_SQL = batch_settlement.SETTLEMENT_OUTCOMES_SQL
+STREAMED_NOTIFICATIONS_SQL = batch_settlement.STATUS_NOTIFICATIONS_SQL
+STREAMED_TRACE_SQL = batch_settlement.MESSAGE_TRACE_SQL
+STREAMED_DEMAND_SQL = reports.LIQUIDITY_DEMAND_SQL
+STREAMED_RESPONSES_SQL = LANDED_RESPONSES_SQL
+THROTTLED_INSTRUCTIONS_SQL = "SELECT * FROM fx_instructions"
+
+STREAMED_RESERVATION_BARRIER_SQL = SETTLEMENT_STAGES + """
+SELECT settlement_id, start_ts, CASE WHEN ready_ts IS NULL THEN 'TIMEOUT' ELSE 'RELEASED' END AS outcome,
+       ready_ts AS released_ts
+FROM outcomes
+"""
+
+STREAMED_PAYMENT_BARRIER_SQL = SETTLEMENT_STAGES + """
+SELECT settlement_id, ready_ts, CASE WHEN completed_ts IS NULL THEN 'TIMEOUT' ELSE 'RELEASED' END AS outcome,
+       completed_ts AS released_ts
+FROM outcomes WHERE ready_ts IS NOT NULL
+"""
+
 FEEDS = ("fx_instructions", "reservation_receipts", "payment_status_reports")
 REPLAY_SLICES = 8
 
@@ -170,3 +195,102 @@ def settlement_metrics_run(spark: SparkSession, folder: str,
     return (table.where(F.col("n") > 0)
             .withColumn("avg_ms", F.col("sum_ms") / F.col("n"))
             .withColumn("per_sec", F.col("n") / F.lit(float(seconds))))
+
+
+def resume_settlement_stream(spark: SparkSession, folder: str, stop_after_batches: int = 3) -> DataFrame:
+    """Stop the settlement stream part way, restart it from its checkpoint, and finish.
+
+    The first run processes ``stop_after_batches`` micro-batches and is
+    stopped; the second resumes from the same checkpoint and output. The file
+    sink commits each batch once, so the union of both runs holds every
+    completion exactly once.
+    """
+    out = work_dir(spark, "resume_settlement_stream")
+    paths = stage_feeds(spark, folder, out)
+    first = start_settlement(spark, paths, out, trigger={"processingTime": "0 seconds"})
+    try:
+        while True:
+            progress = first.lastProgress
+            if progress is not None and progress["batchId"] >= stop_after_batches - 1:
+                break
+            if not first.isActive:
+                break
+            first.awaitTermination(0.5)
+    finally:
+        first.stop()
+    start_settlement(spark, paths, out).awaitTermination()
+    return completions(spark.read.parquet(f"{out}/events"))
+
+
+def throttled_instruction_stream(spark: SparkSession, folder: str, max_files: int = 2) -> DataFrame:
+    """Read the instruction feed as a stream taking at most ``max_files`` files per trigger.
+
+    The cap paces intake only: every stored row arrives exactly once.
+    """
+    out = work_dir(spark, "throttled_instruction_stream")
+    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",), heartbeat=False)
+    (stream_of(spark, paths["fx_instructions"], "fx_instructions", max_files)
+     .writeStream.format("parquet")
+     .option("checkpointLocation", f"{out}/checkpoints/intake")
+     .trigger(availableNow=True).start(f"{out}/intake")).awaitTermination()
+    return spark.read.schema(TABLES["fx_instructions"]).parquet(f"{out}/intake")
+
+
+def stream_liquidity_demand(spark: SparkSession, folder: str,
+                            redelivery_window: str = "1 hour") -> DataFrame:
+    """Running liquidity demand per currency and paying agent as instructions stream in.
+
+    Redelivered instruction ids are dropped while their first copy is within
+    ``redelivery_window`` of event time, which bounds the de-duplication state.
+    Each micro-batch's totals are merged into a versioned demand table.
+    """
+    out = work_dir(spark, "stream_liquidity_demand")
+    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",), heartbeat=False)
+    legs = (stream_of(spark, paths["fx_instructions"], "fx_instructions")
+            .where(is_complete())
+            .withWatermark("landed_ts", redelivery_window)
+            .dropDuplicatesWithinWatermark(["instruction_id"])
+            .withColumnRenamed("instruction_id", "settlement_id")
+            .withColumn("legs", fx_trade_legs()))
+    legs = trades.split_obligations(legs)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        totals = demand.liquidity_demand(batch)
+        if batch_id > 0:
+            previous = session.read.parquet(f"{out}/demand/version={batch_id - 1}")
+            totals = (previous.unionByName(totals).groupBy("currency", "delivery_bic")
+                      .agg(F.sum("n_legs").alias("n_legs"),
+                           F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")))
+        totals.write.mode("overwrite").parquet(f"{out}/demand/version={batch_id}")
+
+    (legs.writeStream.foreachBatch(merge)
+     .option("checkpointLocation", f"{out}/checkpoints/demand")
+     .trigger(availableNow=True).start()).awaitTermination()
+    return _latest_version(spark, f"{out}/demand")
+
+
+def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both response feeds continuously: quarantine unusable rows, land each message once.
+
+    Each micro-batch appends only messages not yet in the landed table, so a
+    message redelivered any time later, or a retried batch, lands nothing new.
+    """
+    out = work_dir(spark, "stream_response_landing")
+    paths = stage_feeds(spark, folder, out,
+                        feeds=("reservation_receipts", "payment_status_reports"), heartbeat=False)
+    msgs = response_messages(stream_of(spark, paths["reservation_receipts"], "reservation_receipts"),
+                             stream_of(spark, paths["payment_status_reports"],
+                                       "payment_status_reports"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        bad = batch.where(~F.coalesce(landing.usable_response(), F.lit(False))).distinct()
+        landing.append_new(session, bad, f"{out}/quarantine", ["feed", "message_id"])
+        good = batch.where(landing.usable_response()).distinct()
+        landing.append_new(session, good, f"{out}/responses", ["feed", "message_id"])
+
+    (msgs.writeStream.foreachBatch(land)
+     .option("checkpointLocation", f"{out}/checkpoints/landing")
+     .trigger(availableNow=True).start()).awaitTermination()
+    return spark.read.parquet(f"{out}/responses")
