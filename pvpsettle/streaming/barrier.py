@@ -173,39 +173,80 @@ class Lifecycle:
         return self.forget_us
 
 
+def _rows(batches: Iterator[pd.DataFrame]):
+    """Event rows of a call as plain tuples, in event-time order."""
+    rows = []
+    for b in batches:
+        if len(b):
+            rows.extend(zip(*[b[c].tolist() for c in INPUT_COLUMNS]))
+    rows.sort(key=lambda r: r[2])
+    return rows
+
+
+class _Row:
+    __slots__ = INPUT_COLUMNS
+
+    def __init__(self, values):
+        for name, value in zip(INPUT_COLUMNS, values):
+            setattr(self, name, value)
+
+
 def make_advance(deadline_seconds: float, horizon_seconds: float):
-    """The function given to ``applyInPandasWithState``."""
+    """The function given to ``applyInPandasWithState``, grouped by settlement bucket.
+
+    A bucket's state maps each of its settlement ids to the stored life cycle
+    and that settlement's next timer; the bucket's timer is the earliest of
+    them. One call handles every settlement of the bucket that has new events
+    or a due timer.
+    """
     deadline_us = int(deadline_seconds * 1_000_000)
     horizon_us = int(horizon_seconds * 1_000_000)
+    columns = [f.name for f in OUTPUT_SCHEMA.fields]
 
     def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (sid,) = key
-        if sid is None:
-            # Heartbeats move event time forward; pass the latest one on to followers.
-            latest = max((int(b["event_us"].max()) for b in batches if len(b)), default=None)
-            if latest is not None:
-                yield pd.DataFrame([{"settlement_id": None, "stage": HEARTBEAT, "event_us": latest}],
-                                   columns=[f.name for f in OUTPUT_SCHEMA.fields])
-            return
         watermark_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
-        stored = state.get[0] if state.exists else None
-        life = Lifecycle(sid, stored, deadline_us, horizon_us)
-        if state.hasTimedOut:
-            if life.phase == DONE or life.ctx is None:
-                state.remove()
-                return
-        else:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                events = pd.concat(frames).sort_values("event_us", kind="stable")
-                for row in events.itertuples(index=False):
-                    life.add(row.kind, row)
-        timer_us = life.evaluate(watermark_us)
-        state.update((life.dump(),))
-        if timer_us is not None:
-            # A timer must lie ahead of the current watermark.
-            state.setTimeoutTimestamp(max(timer_us // 1000 + 1, watermark_us // 1000 + 1))
-        if life.out:
-            yield pd.DataFrame(life.out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        book = json.loads(state.get[0]) if state.exists else {}
+        rows = [] if state.hasTimedOut else _rows(batches)
+        touched: dict[str, Lifecycle] = {}
+        out: list[dict] = []
+        heartbeat = None
+        for values in rows:
+            row = _Row(values)
+            sid = row.settlement_id
+            if sid is None:
+                # Heartbeats move event time forward; pass the latest one on to followers.
+                heartbeat = max(heartbeat or 0, int(row.event_us))
+                continue
+            life = touched.get(sid)
+            if life is None:
+                stored = book.get(sid)
+                life = Lifecycle(sid, stored[0] if stored else None, deadline_us, horizon_us)
+                touched[sid] = life
+            life.add(row.kind, row)
+        for sid, (stored, timer_us) in list(book.items()):
+            if sid not in touched and timer_us is not None and timer_us < watermark_us:
+                touched[sid] = Lifecycle(sid, stored, deadline_us, horizon_us)
+        for sid, life in touched.items():
+            expired = ((life.phase == DONE and life.forget_us is not None
+                        and life.forget_us < watermark_us)
+                       or (life.ctx is None and life.last_us + horizon_us < watermark_us))
+            if expired:
+                book.pop(sid, None)
+                continue
+            timer_us = life.evaluate(watermark_us)
+            out.extend(life.out)
+            book[sid] = (life.dump(), timer_us)
+        if book:
+            state.update((json.dumps(book),))
+            timers = [t for _, t in book.values() if t is not None]
+            if timers:
+                # A timer must lie ahead of the current watermark.
+                state.setTimeoutTimestamp(max(min(timers) // 1000 + 1, watermark_us // 1000 + 1))
+        elif state.exists:
+            state.remove()
+        if heartbeat is not None:
+            out.append({"settlement_id": None, "stage": HEARTBEAT, "event_us": heartbeat})
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return advance

@@ -23,6 +23,8 @@ from . import barrier
 WATERMARK_DELAY = "10 seconds"
 # How long events wait for their instruction, and decided settlements ignore copies.
 HORIZON_SECONDS = 3600.0
+# Settlements share a state group by hash bucket: this many per shuffle partition.
+BUCKETS_PER_PARTITION = 8
 
 CONTEXT_SCHEMA = StructType([
     StructField("legs", ArrayType(StructType([
@@ -78,16 +80,27 @@ def response_events(responses: DataFrame, kind: str, delay: str = WATERMARK_DELA
 def settlement_events(instructions: DataFrame, receipts: DataFrame, status_reports: DataFrame,
                       deadline_seconds: float = DEADLINE_SECONDS,
                       horizon_seconds: float = HORIZON_SECONDS,
-                      delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Life-cycle events of every settlement, from three (streaming) feeds."""
+                      delay: str = WATERMARK_DELAY, buckets: int | None = None) -> DataFrame:
+    """Life-cycle events of every settlement, from three (streaming) feeds.
+
+    Settlements are grouped into ``buckets`` state groups by a hash of their
+    id: each Python call then serves many settlements, while every settlement
+    still has its own life cycle, timers and expiry. By default there are
+    ``BUCKETS_PER_PARTITION`` buckets per shuffle partition, so the number of
+    settlements per bucket stays small as the cluster grows with the data.
+    """
+    if buckets is None:
+        partitions = int(instructions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = BUCKETS_PER_PARTITION * partitions
     # Ship the state machine with the plan, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(barrier)
     events = (instruction_events(instructions, delay)
               .unionByName(response_events(receipts, barrier.RESERVATION, delay))
               .unionByName(response_events(status_reports, barrier.PAYMENT, delay))
               .withColumn("event_us", F.unix_micros("event_ts")))
-    return (events.select("event_ts", *barrier.INPUT_COLUMNS)
-            .groupBy("settlement_id")
+    bucket = F.pmod(F.xxhash64("settlement_id"), F.lit(buckets)).alias("bucket")
+    return (events.select("event_ts", *barrier.INPUT_COLUMNS, bucket)
+            .groupBy("bucket")
             .applyInPandasWithState(barrier.make_advance(deadline_seconds, horizon_seconds),
                                     barrier.OUTPUT_SCHEMA, barrier.STATE_SCHEMA, "append",
                                     "EventTimeTimeout"))
