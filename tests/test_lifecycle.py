@@ -1,0 +1,161 @@
+"""The streaming life cycle, driven directly: arrival order, copies, deadlines, expiry."""
+
+import itertools
+import json
+
+import pandas as pd
+
+from pvpsettle.streaming import barrier
+
+SECOND = 1_000_000
+CONTEXT = json.dumps({  # a made-up two-leg trade
+    "legs": [{"amount": "10.00", "currency": "USD", "delivery_bic": "A", "receiving_bic": "B"},
+             {"amount": "8.00", "currency": "EUR", "delivery_bic": "C", "receiving_bic": "D"}],
+    "buy_currency": "EUR", "buy_amount": "8.00", "sell_currency": "USD", "sell_amount": "10.00"})
+
+
+class FakeState:
+    """In-memory stand-in for Spark's GroupState."""
+
+    def __init__(self):
+        self.value, self.timeout_ms, self.watermark_ms, self.timed_out = None, None, 0, False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    @property
+    def hasTimedOut(self):
+        return self.timed_out
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout_ms = ms
+
+
+def event(kind, sid="S1", t=0, leg=None, success=None, start=0):
+    return {"settlement_id": sid, "kind": kind, "event_us": t,
+            "start_us": start if kind == barrier.INSTRUCTION else None,
+            "landed_us": t if kind == barrier.INSTRUCTION else None,
+            "context": CONTEXT if kind == barrier.INSTRUCTION else None,
+            "leg_no": leg, "success": success, "response_us": t}
+
+
+class Runner:
+    def __init__(self, deadline=60, horizon=3600):
+        self.advance = barrier.make_advance(deadline, horizon)
+        self.state = FakeState()
+        self.out = []
+
+    def batch(self, events, watermark_us=0):
+        self.state.timed_out = False
+        self.state.watermark_ms = watermark_us // 1000
+        frame = pd.DataFrame(events, columns=barrier.INPUT_COLUMNS)
+        for df in self.advance((0,), iter([frame]), self.state):
+            self.out.extend(df.to_dict("records"))
+
+    def tick(self, watermark_us):
+        """Fire the timer if the watermark has passed it."""
+        self.state.watermark_ms = watermark_us // 1000
+        if self.state.exists and self.state.timeout_ms is not None \
+                and self.state.timeout_ms < self.state.watermark_ms:
+            self.state.timed_out = True
+            for df in self.advance((0,), iter([]), self.state):
+                self.out.extend(df.to_dict("records"))
+            self.state.timed_out = False
+
+    def decisions(self):
+        def value(v):
+            return None if v is None or pd.isna(v) else (int(v) if isinstance(v, float) else v)
+        return [tuple(value(r[c]) for c in ("stage", "outcome", "final_outcome", "ready_us",
+                                           "completed_us"))
+                for r in self.out if r["stage"] != barrier.HEARTBEAT]
+
+
+FULL = [event(barrier.INSTRUCTION, t=1 * SECOND, start=0),
+        event(barrier.RESERVATION, t=2 * SECOND, leg=0, success=True),
+        event(barrier.RESERVATION, t=3 * SECOND, leg=1, success=True),
+        event(barrier.PAYMENT, t=4 * SECOND, leg=1, success=True),
+        event(barrier.PAYMENT, t=5 * SECOND, leg=0, success=True)]
+
+EXPECTED = [("reservation", "RELEASED", None, 3 * SECOND, None),
+            ("payment", "RELEASED", "COMPLETED", 3 * SECOND, 5 * SECOND)]
+
+
+def test_every_arrival_order_settles_once():
+    for order in itertools.permutations(FULL):
+        run = Runner()
+        for e in order:
+            run.batch([e])
+        run.tick(10_000 * SECOND)
+        assert run.decisions() == EXPECTED, order
+
+
+def test_all_in_one_batch():
+    run = Runner()
+    run.batch(list(reversed(FULL)))
+    assert run.decisions() == EXPECTED
+
+
+def test_copies_after_completion_change_nothing():
+    run = Runner()
+    run.batch(FULL)
+    run.batch([FULL[0], FULL[1], FULL[4]], watermark_us=6 * SECOND)
+    assert run.decisions() == EXPECTED
+
+
+def test_missing_receipt_times_out_at_deadline():
+    run = Runner()
+    run.batch([FULL[0], FULL[1], event(barrier.RESERVATION, t=2 * SECOND, leg=1, success=False)])
+    run.tick(59 * SECOND)
+    assert run.decisions() == []
+    run.tick(61 * SECOND)
+    assert run.decisions() == [("reservation", "TIMEOUT", "RESERVATION_REFUSED", None, None)]
+
+
+def test_late_receipt_does_not_count():
+    run = Runner()
+    run.batch([FULL[0], FULL[1], event(barrier.RESERVATION, t=61 * SECOND, leg=1, success=True)],
+              watermark_us=0)
+    run.tick(62 * SECOND)
+    assert run.decisions() == [("reservation", "TIMEOUT", "RESERVATION_TIMEOUT", None, None)]
+
+
+def test_one_leg_paid_is_partially_paid():
+    run = Runner()
+    run.batch(FULL[:4])
+    run.tick(3 * SECOND + 61 * SECOND)
+    assert run.decisions()[-1] == ("payment", "TIMEOUT", "PARTIALLY_PAID", 3 * SECOND, None)
+
+
+def test_orphan_responses_expire():
+    run = Runner(horizon=600)
+    run.batch([event(barrier.RESERVATION, sid="GHOST", t=SECOND, leg=0, success=True)])
+    assert run.state.exists
+    run.tick(700 * SECOND)
+    assert not run.state.exists and run.decisions() == []
+
+
+def test_decided_settlement_is_forgotten_after_horizon():
+    run = Runner(horizon=600)
+    run.batch(FULL)
+    run.tick(700 * SECOND)
+    assert not run.state.exists
+
+
+def test_heartbeat_is_passed_on():
+    run = Runner()
+    run.batch([event(barrier.INSTRUCTION, sid=None, t=99 * SECOND)])
+    assert [r["stage"] for r in run.out] == [barrier.HEARTBEAT]
