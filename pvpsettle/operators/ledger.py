@@ -12,6 +12,7 @@ the previous version intact. Merging the same increment twice changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -36,10 +37,15 @@ class Increment:
     status_reports: DataFrame
 
 
-def daily_increments(feeds) -> list[Increment]:
+def daily_increments(feeds, lookback_days: int = 1) -> list[Increment]:
     """Split the feeds into one increment per UTC day of landing or arrival.
 
-    Only the list of distinct days reaches the driver.
+    A settlement touched on day ``d`` is recomputed from the rows of days
+    ``d - lookback_days`` to ``d``. Responses count only within a minute of
+    their request and instructions land within the hour, so an older row can
+    no longer change the state of a settlement touched on ``d``; the
+    look-back keeps each merge proportional to the increment, not to the
+    history. Only the list of distinct days reaches the driver.
     """
     inst_day = utc_date("landed_ts")
     resp_day = utc_date("response_ts")
@@ -49,13 +55,14 @@ def daily_increments(feeds) -> list[Increment]:
             .distinct().orderBy("d").collect())
     out = []
     for (day,) in days:
+        first = day - dt.timedelta(days=lookback_days)
         out.append(Increment(
             feeds.instructions.where(inst_day == F.lit(day)),
             feeds.receipts.where(resp_day == F.lit(day)),
             feeds.status_reports.where(resp_day == F.lit(day)),
-            feeds.instructions.where(inst_day <= F.lit(day)),
-            feeds.receipts.where(resp_day <= F.lit(day)),
-            feeds.status_reports.where(resp_day <= F.lit(day))))
+            feeds.instructions.where(inst_day.between(F.lit(first), F.lit(day))),
+            feeds.receipts.where(resp_day.between(F.lit(first), F.lit(day))),
+            feeds.status_reports.where(resp_day.between(F.lit(first), F.lit(day)))))
     return out
 
 
