@@ -39,8 +39,13 @@ def earliest_copy(instructions: DataFrame, key: str = "instruction_id",
 
 
 def complete_instructions(instructions: DataFrame) -> DataFrame:
-    """Instruction rows with every required trade field present, one per id."""
-    return earliest_copy(instructions.where(is_complete()))
+    """Instruction rows with an id and every required trade field, one per id.
+
+    The id filter is stated here, not left to be inferred from a later inner
+    join: every branch of a plan then de-duplicates the same input, and Spark
+    reuses one shuffle of the instruction feed for all of them.
+    """
+    return earliest_copy(instructions.where(F.col("instruction_id").isNotNull() & is_complete()))
 
 
 def open_settlements(instructions: DataFrame, bridge: Bridge = bridge_fx_trade) -> DataFrame:

@@ -23,10 +23,6 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
                  read_table(spark, folder, "payment_status_reports"))
 
 
-def settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return trades.open_settlements(read_table(spark, folder, "fx_instructions"))
-
-
 def settled(spark: SparkSession, folder: str,
             deadline_seconds: float = barriers.DEADLINE_SECONDS) -> DataFrame:
     """Every settlement after both stages (see :func:`barriers.settle`)."""

@@ -247,6 +247,25 @@ def one_leg_paid_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return one_leg_paid(settled(spark, folder))
 
 
+# --- payment_exposure_by_agent ------------------------------------------------
+
+PAYMENT_EXPOSURE_SQL = "SELECT currency, delivery_bic, count(*) AS n_legs, " \
+    "CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM (" + ONE_LEG_PAID_SQL + \
+    ") GROUP BY currency, delivery_bic"
+
+
+def payment_exposure_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount each paying agent moved in trades whose other leg was not paid.
+
+    This is the principal at risk that payment-versus-payment exists to
+    remove: it arises only when the payment stage ends with some legs paid.
+    """
+    exposed = one_leg_paid(settled(spark, folder))
+    return (exposed.groupBy("currency", "delivery_bic")
+            .agg(F.count(F.lit(1)).alias("n_legs"),
+                 F.sum("amount").cast("decimal(28,2)").alias("total_amount")))
+
+
 # --- unexpected_status_reports -------------------------------------------------
 
 UNEXPECTED_STATUS_REPORTS_SQL = SETTLEMENT_STAGES + """

@@ -78,16 +78,3 @@ def write_feed(df: DataFrame, fmt: str, path: str | None = None,
     else:
         writer.save()
     return None
-
-
-def stage_replay(df: DataFrame, order_col: str, path: str, slices: int) -> str:
-    """Store a landed table as ``slices`` files in the order of ``order_col``.
-
-    A file stream reads files in name order, so replaying the result with one
-    file per trigger feeds the rows back in arrival order, batch by batch.
-    The rows are range-partitioned and sorted by Spark; nothing is collected.
-    """
-    (df.repartitionByRange(slices, order_col)
-       .sortWithinPartitions(order_col)
-       .write.mode("errorifexists").parquet(path))
-    return path

@@ -70,6 +70,15 @@ def _earliest(answers: list, request_us: int, deadline_us: int, n_legs: int):
     return ok, refused
 
 
+def _keep_earliest(answers: list, first_us: int, last_us: int) -> list:
+    """The earliest success and refusal per leg within ``[first_us, last_us]``."""
+    best: dict = {}
+    for leg, success, ts in answers:
+        if first_us <= ts <= last_us and ((leg, success) not in best or ts < best[(leg, success)]):
+            best[(leg, success)] = ts
+    return [(leg, success, ts) for (leg, success), ts in sorted(best.items())]
+
+
 def _final_reservation(refused, ok) -> str:
     return ("RESERVATION_REFUSED"
             if any(r is not None and o is None for o, r in zip(ok, refused))
@@ -130,6 +139,27 @@ class Lifecycle:
             "landed_us": ctx["landed_us"], "event_us": event_us, "n_legs": len(ctx["legs"]),
             "context": json.dumps(ctx), "answers": json.dumps(answers or {"reserved": self.res_ok})})
 
+    def prune(self, watermark_us: int) -> None:
+        """Drop answers that can no longer count; keeps state per settlement small.
+
+        With the instruction known, only the earliest success and refusal per
+        leg inside the window matter (payments may start at any time up to
+        ``start + deadline``). Without it, an answer older than
+        ``watermark - horizon - deadline`` can fall in no future window,
+        because instructions land within the horizon.
+        """
+        if self.ctx is None:
+            oldest = watermark_us - self.horizon_us - self.deadline_us
+            self.res = [a for a in self.res if a[2] >= oldest]
+            self.pay = [a for a in self.pay if a[2] >= oldest]
+            return
+        start = self.ctx["start_us"]
+        self.res = _keep_earliest(self.res, start, start + self.deadline_us)
+        if self.ready_us is None:
+            self.pay = [a for a in self.pay if start <= a[2] <= start + 2 * self.deadline_us]
+        else:
+            self.pay = _keep_earliest(self.pay, self.ready_us, self.ready_us + self.deadline_us)
+
     def _close(self, now_us: int) -> None:
         self.phase = DONE
         self.res, self.pay = [], []
@@ -234,6 +264,7 @@ def make_advance(deadline_seconds: float, horizon_seconds: float):
                 book.pop(sid, None)
                 continue
             timer_us = life.evaluate(watermark_us)
+            life.prune(watermark_us)
             out.extend(life.out)
             book[sid] = (life.dump(), timer_us)
         if book:

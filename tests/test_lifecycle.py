@@ -159,3 +159,17 @@ def test_heartbeat_is_passed_on():
     run = Runner()
     run.batch([event(barrier.INSTRUCTION, sid=None, t=99 * SECOND)])
     assert [r["stage"] for r in run.out] == [barrier.HEARTBEAT]
+
+
+def test_state_stays_small_under_a_flood_of_answers():
+    run = Runner()
+    flood = [event(barrier.RESERVATION, t=s * 1000, leg=s % 2, success=False) for s in range(500)]
+    run.batch([FULL[0], *flood], watermark_us=0)
+    (stored, _), = json.loads(run.state.value[0]).values()
+    assert len(json.loads(stored)["res"]) <= 4
+    ghost = [event(barrier.RESERVATION, sid="GHOST", t=s * SECOND, leg=0, success=True)
+             for s in range(300)]
+    ghost.append(event(barrier.RESERVATION, sid="GHOST", t=7200 * SECOND, leg=1, success=True))
+    run.batch(ghost, watermark_us=7200 * SECOND)
+    book = json.loads(run.state.value[0])
+    assert len(json.loads(book["GHOST"][0])["res"]) == 1

@@ -15,6 +15,7 @@ BATCH = [
     (settlement.settlement_outcomes, settlement.SETTLEMENT_OUTCOMES_SQL),
     (settlement.leg_status_report, settlement.LEG_STATUSES_SQL),
     (settlement.one_leg_paid_exposure, settlement.ONE_LEG_PAID_SQL),
+    (settlement.payment_exposure_by_agent, settlement.PAYMENT_EXPOSURE_SQL),
     (settlement.unexpected_status_reports, settlement.UNEXPECTED_STATUS_REPORTS_SQL),
     (settlement.match_receipts, settlement.RESERVATION_MATCHES_SQL),
     (settlement.match_status_reports, settlement.PAYMENT_MATCHES_SQL),
