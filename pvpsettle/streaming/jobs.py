@@ -9,6 +9,8 @@ checkpoint folder and writes through the exactly-once file sink.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +55,20 @@ REPLAY_SLICES = 8
 
 def stage_feeds(spark: SparkSession, folder: str, out: str, slices: int = REPLAY_SLICES,
                 feeds=FEEDS, heartbeat: bool = True) -> dict[str, str]:
-    """Stage each feed for replay under ``out/replay``; return its stream path."""
-    paths = {}
-    for kind in feeds:
+    """Stage each feed for replay under ``out/replay``; return its stream path.
+
+    The feeds are staged concurrently: each is a short chain of small jobs,
+    and Spark runs jobs submitted from several threads side by side.
+    """
+    def stage(kind: str) -> tuple[str, str]:
         path = f"{out}/replay/{kind}"
         replay.stage_replay(read_table(spark, folder, kind), replay.FEED_TIME[kind], path, slices)
         if heartbeat:
             replay.close_replay(spark, kind, path, TABLES[kind])
-        paths[kind] = f"{path}/slice-*"
-    return paths
+        return kind, f"{path}/slice-*"
+
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        return dict(pool.map(stage, feeds))
 
 
 def stream_of(spark: SparkSession, path: str, kind: str, max_files: int = 1) -> DataFrame:

@@ -1,10 +1,8 @@
 """Replaying stored feeds as streams, in their stored order.
 
 A file stream takes files oldest first. ``stage_replay`` writes a table as a
-sequence of time slices, one file each and written one after another, so a
-stream reading one file per trigger sees the rows in arrival order. The slice
-boundaries are approximate quantiles of the time column: only the boundaries
-reach the driver.
+sequence of time slices, written one after another, so a stream reading one
+slice per trigger sees the rows in arrival order.
 
 An idle or finished feed holds event time back, and with it every deadline
 and state expiry. ``close_replay`` appends a heartbeat row to a staged feed:
@@ -38,21 +36,23 @@ FEED_TIME = {
 
 
 def stage_replay(df: DataFrame, time_col: str, path: str, slices: int) -> list[str]:
-    """Write ``df`` under ``path`` as ``slices`` files in ``time_col`` order."""
-    probs = [i / slices for i in range(1, slices)]
-    micros = F.unix_micros(F.col(time_col))
-    bounds = (df.select(micros.alias("_us")).approxQuantile("_us", probs, 0.001)
-              if slices > 1 else [])
-    edges = [None, *[int(b) for b in bounds], None]
+    """Write ``df`` under ``path`` as up to ``slices`` files in ``time_col`` order.
+
+    One job range-partitions and sorts the table by ``time_col``; the file of
+    each range is then copied to its own slice folder, oldest range first, so
+    the slices' modification times follow the data's order. Only file names
+    reach the driver.
+    """
+    spark = df.sparkSession
+    ordered = f"{path}/ranges"
+    (df.repartitionByRange(slices, F.col(time_col))
+       .sortWithinPartitions(time_col)
+       .write.parquet(ordered))
+    files = sorted(spark.read.parquet(ordered).inputFiles(), key=lambda f: f.rsplit("/", 1)[-1])
     written = []
-    for i in range(slices):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (micros >= F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (micros < F.lit(edges[i + 1]))
+    for i, name in enumerate(files):
         target = f"{path}/slice-{i:05d}"
-        df.where(cond).sortWithinPartitions(time_col).coalesce(1).write.parquet(target)
+        spark.read.schema(df.schema).parquet(name).write.parquet(target)
         written.append(target)
     return written
 
