@@ -4,7 +4,9 @@ A barrier holds a settlement until each of its legs is answered. Responses are
 joined to settlements on ``settlement_id`` only; the leg number is a filter,
 so the join, the per-leg aggregate, the per-settlement aggregate and the join
 back to the settlement all share one hash partitioning on ``settlement_id``:
-each input is shuffled once. The number of legs is read from ``legs``.
+each input is shuffled once. Settlement ids carrying very many responses are
+split off and joined map-side (see ``skew``). The number of legs is read from
+``legs``.
 
 Two rules are offered:
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import millis_between, plus_seconds
+from .skew import split_join
 
 OK, REFUSED, TIMEOUT = "OK", "REFUSED", "TIMEOUT"
 DEADLINE_SECONDS = 60
@@ -57,14 +60,18 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
     if deadline_seconds is not None:
         cond = cond & (F.col("response_ts") >= F.col("_req")) & (
             F.col("response_ts") <= plus_seconds("_req", deadline_seconds))
-    per_leg = (keys.join(usable(responses), "settlement_id").where(cond)
-               .groupBy("settlement_id", "leg_no")
-               .agg(F.min(F.when(F.col("success"), F.col("response_ts"))).alias("ok_ts"),
-                    F.min(F.when(~F.col("success"), F.col("response_ts"))).alias("refused_ts")))
-    # At most one entry per leg of the trade, so the collected list is bounded.
-    answers = (per_leg.groupBy("settlement_id")
-               .agg(F.map_from_entries(F.collect_list(
-                   F.struct("leg_no", F.struct("ok_ts", "refused_ts")))).alias("_answers")))
+    def answered(joined: DataFrame) -> DataFrame:
+        per_leg = (joined.where(cond).groupBy("settlement_id", "leg_no")
+                   .agg(F.min(F.when(F.col("success"), F.col("response_ts"))).alias("ok_ts"),
+                        F.min(F.when(~F.col("success"), F.col("response_ts"))).alias("refused_ts")))
+        # At most one entry per leg of the trade, so the collected list is bounded.
+        return (per_leg.groupBy("settlement_id")
+                .agg(F.map_from_entries(F.collect_list(
+                    F.struct("leg_no", F.struct("ok_ts", "refused_ts")))).alias("_answers")))
+
+    cold, hot = split_join(keys, usable(responses))
+    # Hot ids are at most MAX_HOT_KEYS settlements: their answers are broadcast back.
+    hot_answers = F.broadcast(answered(hot).withColumnRenamed("_answers", "_hot_answers"))
 
     def leg_state(_leg, i):
         answer = F.try_element_at(F.col("_answers"), i)
@@ -75,7 +82,10 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
     state = F.when(F.col(request_col).isNotNull(), F.transform("legs", leg_state))
     all_ok = F.forall(state_col, lambda x: x.getField("ok_ts").isNotNull())
     latest_ok = F.array_max(F.transform(state_col, lambda x: x.getField("ok_ts")))
-    return (settlements.join(answers, "settlement_id", "left")
+    return (settlements.join(answered(cold), "settlement_id", "left")
+            .join(hot_answers, "settlement_id", "left")
+            .withColumn("_answers", F.coalesce("_answers", "_hot_answers"))
+            .drop("_hot_answers")
             .withColumn(state_col, state)
             .withColumn(release_col, F.when(all_ok, F.greatest(F.col(request_col), latest_ok)))
             .drop("_answers"))

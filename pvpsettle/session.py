@@ -23,6 +23,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# The batch settlement joins responses to settlements and aggregates on the
+# same partitioning. A settlement id holding a large share of all responses is
+# split by adaptive skew handling only if it may add an exchange before the
+# aggregate (whose map-side partial aggregation then shrinks the hot key).
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def ensure_skew_handling(spark: SparkSession) -> None:
+    """Enable adaptive skew-join splitting unless the session chose otherwise.
+
+    Keys the session has set explicitly are left alone.
+    """
+    chosen = spark.conf.getAll
+    for key, value in SKEW_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "pvpsettle",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -164,3 +164,19 @@ def test_orphan_receipt_is_awaiting_context(spark):
     rows = {r.settlement_id: (r.state, r.expected, r.received)
             for r in pending.pending(settlements, feed, pending.at(at(1000)), "start_ts").collect()}
     assert rows == {"T1": ("AWAITING_RESPONSES", 2, 1), "GHOST": ("AWAITING_CONTEXT", None, 1)}
+
+
+def test_hot_settlement_is_split_off_and_still_exact(spark):
+    from pvpsettle.operators import skew
+    settlements = trades.open_settlements(instructions(spark, [instruction("HOT"), instruction("T2")]))
+    rows = [receipt(i, "HOT", i % 2, 100 + i, success=(i % 7 == 0)) for i in range(400)]
+    rows += [receipt(1000, "T2", 0, 50), receipt(1001, "T2", 1, 70)]
+    feed = receipts(spark, rows)
+    hot = skew.hot_settlements(feed, fraction=1.0, min_sampled=50)
+    assert [r.settlement_id for r in hot.collect()] == ["HOT"]
+    cold, hot_part = skew.split_join(settlements.select("settlement_id", "start_ts"), feed, hot)
+    assert cold.count() == 2 and hot_part.count() == 400
+    ready = {r.settlement_id: utc(r.ready_ts)
+             for r in barriers.reservation_stage(settlements, feed).collect()}
+    # Leg 0 first succeeds at i = 0, leg 1 at i = 7.
+    assert ready == {"HOT": at(107), "T2": at(70)}
