@@ -23,9 +23,15 @@ HOT_MIN_SAMPLED = 100
 MAX_HOT_KEYS = 1000
 
 
-def hot_settlements(responses: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-                    min_sampled: int = HOT_MIN_SAMPLED, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Settlement ids with at least ``min_sampled`` rows in a ``fraction`` sample."""
+def hot_settlements(responses: DataFrame, fraction: float | None = None,
+                    min_sampled: int | None = None, max_keys: int | None = None) -> DataFrame:
+    """Settlement ids with at least ``min_sampled`` rows in a ``fraction`` sample.
+
+    Unset arguments take the module settings at call time.
+    """
+    fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
+    min_sampled = HOT_MIN_SAMPLED if min_sampled is None else min_sampled
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
     sample = responses.select("settlement_id").sample(fraction=fraction, seed=20260302)
     return (sample.where(F.col("settlement_id").isNotNull())
             .groupBy("settlement_id").agg(F.count(F.lit(1)).alias("_sampled"))

@@ -62,7 +62,7 @@ def top_agents_by_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CURRENCY_PAIR_VOLUME_SQL = SETTLEMENT_STAGES + """
-SELECT CAST(start_ts AS DATE) AS trade_date, buy_currency, sell_currency, count(*) AS n_trades,
+SELECT CAST(timezone('UTC', start_ts) AS DATE) AS trade_date, buy_currency, sell_currency, count(*) AS n_trades,
        CAST(sum(buy_amount) AS DECIMAL(28,2)) AS buy_total,
        CAST(sum(sell_amount) AS DECIMAL(28,2)) AS sell_total
 FROM settlements GROUP BY 1, 2, 3
@@ -80,7 +80,7 @@ def currency_pair_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_SETTLED_SQL = SETTLEMENT_STAGES + """
-SELECT CAST(c.completed_ts AS DATE) AS settle_date, l.currency, count(*) AS n_legs,
+SELECT CAST(timezone('UTC', c.completed_ts) AS DATE) AS settle_date, l.currency, count(*) AS n_legs,
        CAST(sum(l.amount) AS DECIMAL(28,2)) AS total_amount
 FROM completed c JOIN legs l USING (settlement_id) GROUP BY 1, 2
 """
@@ -119,7 +119,7 @@ def agent_gross_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_OUTCOMES_SQL = SETTLEMENT_STAGES + """
-SELECT CAST(start_ts AS DATE) AS trade_date, outcome, count(*) AS n_settlements
+SELECT CAST(timezone('UTC', start_ts) AS DATE) AS trade_date, outcome, count(*) AS n_settlements
 FROM outcomes GROUP BY 1, 2
 """
 

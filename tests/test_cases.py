@@ -166,8 +166,10 @@ def test_orphan_receipt_is_awaiting_context(spark):
     assert rows == {"T1": ("AWAITING_RESPONSES", 2, 1), "GHOST": ("AWAITING_CONTEXT", None, 1)}
 
 
-def test_hot_settlement_is_split_off_and_still_exact(spark):
+def test_hot_settlement_is_split_off_and_still_exact(spark, monkeypatch):
     from pvpsettle.operators import skew
+    monkeypatch.setattr(skew, "HOT_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_MIN_SAMPLED", 50)
     settlements = trades.open_settlements(instructions(spark, [instruction("HOT"), instruction("T2")]))
     rows = [receipt(i, "HOT", i % 2, 100 + i, success=(i % 7 == 0)) for i in range(400)]
     rows += [receipt(1000, "T2", 0, 50), receipt(1001, "T2", 1, 70)]
