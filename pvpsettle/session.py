@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/pvpsettle/{job}/{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A streaming query copies the session settings when it starts and keeps its
+    number of state partitions for life (it is stored in the checkpoint). The
+    default is the cluster's parallelism, so each state task has real work
+    and an idle micro-batch stays cheap. The caller's setting is restored on
+    leaving the block.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

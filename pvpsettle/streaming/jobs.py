@@ -20,7 +20,7 @@ from ..operators.quality import response_messages
 from ..plans import reports, settlement as batch_settlement
 from ..plans.landing import LANDED_RESPONSES_SQL
 from ..plans.settlement_sql import SETTLEMENT_STAGES
-from ..session import work_dir
+from ..session import stream_partitions, work_dir
 from ..sources import landing
 from ..sources.feeds import read_table
 from ..sources.schemas import TABLES
@@ -81,16 +81,16 @@ def stream_of(spark: SparkSession, path: str, kind: str, max_files: int = 1) ->
 def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, max_files: int = 1,
                      trigger: dict | None = None):
     """Start the settlement stream; events go to ``out/events``."""
-    events = settlement_events(stream_of(spark, paths["fx_instructions"], "fx_instructions", max_files),
-                               stream_of(spark, paths["reservation_receipts"], "reservation_receipts",
-                                         max_files),
-                               stream_of(spark, paths["payment_status_reports"],
-                                         "payment_status_reports", max_files))
-    return (decode_events(events).writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/checkpoints/settlement")
-            .outputMode("append")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start(f"{out}/events"))
+    with stream_partitions(spark):
+        events = settlement_events(
+            stream_of(spark, paths["fx_instructions"], "fx_instructions", max_files),
+            stream_of(spark, paths["reservation_receipts"], "reservation_receipts", max_files),
+            stream_of(spark, paths["payment_status_reports"], "payment_status_reports", max_files))
+        return (decode_events(events).writeStream.format("parquet")
+                .option("checkpointLocation", f"{out}/checkpoints/settlement")
+                .outputMode("append")
+                .trigger(**(trigger or {"availableNow": True}))
+                .start(f"{out}/events"))
 
 
 def run_settlement(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame]:
@@ -155,9 +155,11 @@ def _latest_version(spark: SparkSession, path: str) -> DataFrame:
 def _follow(spark: SparkSession, out: str, name: str, events: DataFrame, build) -> DataFrame:
     """Run a second streaming query over the event table; return what it wrote."""
     stream = spark.readStream.schema(events.schema).parquet(f"{out}/events")
-    (build(stream).writeStream.format("parquet")
-     .option("checkpointLocation", f"{out}/checkpoints/{name}")
-     .trigger(availableNow=True).start(f"{out}/{name}")).awaitTermination()
+    with stream_partitions(spark):
+        query = (build(stream).writeStream.format("parquet")
+                 .option("checkpointLocation", f"{out}/checkpoints/{name}")
+                 .trigger(availableNow=True).start(f"{out}/{name}"))
+    query.awaitTermination()
     return spark.read.parquet(f"{out}/{name}")
 
 
@@ -271,9 +273,11 @@ def stream_liquidity_demand(spark: SparkSession, folder: str,
                            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")))
         totals.write.mode("overwrite").parquet(f"{out}/demand/version={batch_id}")
 
-    (legs.writeStream.foreachBatch(merge)
-     .option("checkpointLocation", f"{out}/checkpoints/demand")
-     .trigger(availableNow=True).start()).awaitTermination()
+    with stream_partitions(spark):
+        query = (legs.writeStream.foreachBatch(merge)
+                 .option("checkpointLocation", f"{out}/checkpoints/demand")
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
     return _latest_version(spark, f"{out}/demand")
 
 
