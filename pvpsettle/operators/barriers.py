@@ -70,8 +70,13 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
                     F.struct("leg_no", F.struct("ok_ts", "refused_ts")))).alias("_answers")))
 
     cold, hot = split_join(keys, usable(responses))
-    # Hot ids are at most MAX_HOT_KEYS settlements: their answers are broadcast back.
-    hot_answers = F.broadcast(answered(hot).withColumnRenamed("_answers", "_hot_answers"))
+    joined = settlements.join(answered(cold), "settlement_id", "left")
+    if hot is not None:
+        # Hot ids are at most MAX_HOT_KEYS settlements: their answers are broadcast back.
+        hot_answers = F.broadcast(answered(hot).withColumnRenamed("_answers", "_hot_answers"))
+        joined = (joined.join(hot_answers, "settlement_id", "left")
+                  .withColumn("_answers", F.coalesce("_answers", "_hot_answers"))
+                  .drop("_hot_answers"))
 
     def leg_state(_leg, i):
         answer = F.try_element_at(F.col("_answers"), i)
@@ -82,10 +87,7 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
     state = F.when(F.col(request_col).isNotNull(), F.transform("legs", leg_state))
     all_ok = F.forall(state_col, lambda x: x.getField("ok_ts").isNotNull())
     latest_ok = F.array_max(F.transform(state_col, lambda x: x.getField("ok_ts")))
-    return (settlements.join(answered(cold), "settlement_id", "left")
-            .join(hot_answers, "settlement_id", "left")
-            .withColumn("_answers", F.coalesce("_answers", "_hot_answers"))
-            .drop("_hot_answers")
+    return (joined
             .withColumn(state_col, state)
             .withColumn(release_col, F.when(all_ok, F.greatest(F.col(request_col), latest_ok)))
             .drop("_answers"))

@@ -36,4 +36,4 @@ def messages_for_legs(settlements: DataFrame, responses: DataFrame, id_col: str,
         settlements.select("settlement_id", "legs", *extra_settlement_cols),
         responses.select(id_col, "settlement_id", "leg_no", "success", "response_ts",
                          *extra_response_cols))
-    return shaped(cold).unionByName(shaped(hot))
+    return shaped(cold) if hot is None else shaped(cold).unionByName(shaped(hot))

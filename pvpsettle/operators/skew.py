@@ -42,18 +42,21 @@ def hot_settlements(responses: DataFrame, fraction: float | None = None,
 
 
 def split_join(settlements: DataFrame, responses: DataFrame,
-               hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+               hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Inner join on ``settlement_id`` as two parts: (cold, hot).
 
     ``cold`` is the ordinary shuffled join over the other ids and keeps the
     settlement partitioning. ``hot`` joins the responses of hot ids in the
     map tasks that read them, against a broadcast of at most ``MAX_HOT_KEYS``
     settlements; it has no useful partitioning, so aggregate it before any
-    shuffle.
+    shuffle. The hot ids (a bounded list) are fetched first; when there are
+    none, ``hot`` is None and the plan is the plain join.
     """
-    hot = F.broadcast(hot_settlements(responses) if hot is None else hot)
-    cold = settlements.join(responses.join(hot, "settlement_id", "left_anti"), "settlement_id")
-    hot_settlement_rows = F.broadcast(settlements.join(hot, "settlement_id", "left_semi"))
-    hot_part = (responses.join(hot, "settlement_id", "left_semi")
-                .join(hot_settlement_rows, "settlement_id"))
+    hot = hot_settlements(responses) if hot is None else hot
+    ids = [row[0] for row in hot.collect()]
+    if not ids:
+        return settlements.join(responses, "settlement_id"), None
+    is_hot = F.col("settlement_id").isin(ids)
+    cold = settlements.join(responses.where(~is_hot), "settlement_id")
+    hot_part = responses.where(is_hot).join(F.broadcast(settlements.where(is_hot)), "settlement_id")
     return cold, hot_part.select(*cold.columns)
