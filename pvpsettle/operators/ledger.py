@@ -100,21 +100,28 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-
-    def _versions(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-            df.limit(0).collect()
-            return df
-        except AnalysisException:
-            return None
+        self._latest: int | None = None
+
+    def latest_version(self) -> int:
+        """Number of the newest complete version, -1 when there is none.
+
+        Found from storage once, then kept as merges add versions.
+        """
+        if self._latest is None:
+            try:
+                versions = self.spark.read.parquet(self.path)
+                self._latest = versions.select(F.max("version")).first()[0]
+            except AnalysisException:
+                self._latest = None
+            if self._latest is None:
+                self._latest = -1
+        return self._latest
 
     def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if versions is None:
+        version = self.latest_version()
+        if version < 0:
             return None
-        latest = versions.select(F.max("version")).scalar()
-        return versions.where(F.col("version") == latest).select(*LEDGER_COLUMNS)
+        return self.spark.read.parquet(f"{self.path}/version={version}").select(*LEDGER_COLUMNS)
 
     def merge(self, increment: Increment,
               deadline_seconds: float = barriers.DEADLINE_SECONDS) -> None:
@@ -128,7 +135,7 @@ class Ledger:
         reports = increment.status_reports.join(touched, "settlement_id", "left_semi")
         settled = barriers.settle(trades.open_settlements(instructions), receipts, reports,
                                   deadline_seconds)
-        versions = self._versions()
-        version = 0 if versions is None else versions.select(F.max("version")).first()[0] + 1
+        version = self.latest_version() + 1
         merged = merge_rows(self.current(), ledger_rows(settled))
         merged.write.parquet(f"{self.path}/version={version}")
+        self._latest = version
