@@ -13,6 +13,15 @@ from .schemas import TABLES
 
 FORMATS = ("parquet", "json", "csv")
 
+# Text formats keep full microsecond timestamps (Spark's default pattern stops
+# at milliseconds), and CSV fields may span lines: free-text columns can hold
+# line breaks.
+TEXT_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "csv": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "header": "true",
+            "multiLine": "true", "escape": "\"", "quote": "\""},
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -34,9 +43,7 @@ def read_feed(spark: SparkSession, path: str, kind: str, fmt: str = "parquet",
         raise ValueError(f"unsupported format {fmt!r}; expected one of {FORMATS}")
     schema = TABLES[kind]
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
+    reader = reader.schema(schema).format(fmt).options(**TEXT_OPTIONS.get(fmt, {}))
     if stream and max_files is not None and max_files > 0:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
     return reader.load(path)
@@ -61,7 +68,8 @@ def write_feed(df: DataFrame, fmt: str, path: str | None = None,
     Streaming writes need a ``checkpoint`` folder and return the running query.
     """
     if df.isStreaming:
-        writer: DataStreamWriter = df.writeStream.format(fmt).outputMode(output_mode)
+        writer: DataStreamWriter = (df.writeStream.format(fmt).outputMode(output_mode)
+                                    .options(**TEXT_OPTIONS.get(fmt, {})))
         if checkpoint is None:
             raise ValueError("a streaming write needs a checkpoint location")
         writer = writer.option("checkpointLocation", checkpoint)
@@ -70,7 +78,7 @@ def write_feed(df: DataFrame, fmt: str, path: str | None = None,
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(path) if path else writer.start()
-    writer = df.write.format(fmt).mode(mode)
+    writer = df.write.format(fmt).mode(mode).options(**TEXT_OPTIONS.get(fmt, {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
