@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pvpsettle.llm import (
-    balanced_mix, contamination, importance_sampling, personal_data, quality_rules,
-    token_records, url_rules, web_archive,
+    balanced_mix, contamination, importance_sampling, near_duplicates, personal_data,
+    quality_rules, token_records, url_rules, web_archive,
 )
 from pvpsettle.session import work_dir
 
@@ -77,3 +77,9 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents most like those labelled good."""
     return importance_sampling.resample(table(spark, folder, "documents"), table(spark, folder, "labels"),
                                         work_dir(spark, "quality-sample"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return near_duplicates.group_duplicates(table(spark, folder, "documents"), work_dir(spark, "near-duplicates"),
+                                            width=4, percent=85)
