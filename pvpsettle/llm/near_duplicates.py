@@ -62,14 +62,15 @@ def allocate(difference: int, size: int, leave_out: bool, least: int) -> Plan:
     for _ in range(5):
         mean = size / (needed + spare)
         few = exp(-mean) * sum(mean**k / factorial(k) for k in range(least + leave_out)) * (needed + spare)
-        spare = min(needed, ceil(few + 2 * few**0.5) if few > 0.01 else 0)
+        wanted = ceil(few + 2 * few**0.5) if few > 0.01 else 0
+        spare = min(needed, wanted)
     segments = needed + spare
     mean = size / segments
     # Unrelated documents meet under a key about ten times as often for each shingle less in it.
     # That is the cost, as long as the index stays much smaller than the sets.
     meetings = exp(-0.9 * mean) - sum(exp(-mean) * (0.1 * mean) ** k / factorial(k) for k in range(least))
     rows = segments + leave_out * size
-    return Plan(segments, leave_out, least, spare, rows * (meetings if rows <= max(24, 0.35 * size) else 1))
+    return Plan(segments, leave_out, least, spare, rows * (meetings if wanted <= needed and rows <= max(40, 0.35 * size) else 1))
 
 
 @lru_cache(None)
