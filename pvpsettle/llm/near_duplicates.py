@@ -81,9 +81,9 @@ def plan(band: int, percent: int) -> Plan:
     return min((allocate(difference, band_start(band), *way) for way in ways), key=lambda x: x.cost)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set meets every set that is similar enough."""
-    size, found = len(shingles), []
+def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The keys under which a set meets every set that is similar enough, and how many they share at least."""
+    size, found, shared = len(shingles), [], []
     own = next(band for band in count() if size < band_start(band + 1))
     values = mixed(shingles ^ np.uint64(STEP))
     for band in (own, own + 1) if 100 * size >= percent * band_start(own + 1) else (own,):
@@ -96,6 +96,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         n_small = segments - len(starts) + int((sizes < least + leave_out).sum())
         whole = n_small > spare
         used = (sizes >= least) | whole
+        shared.append(1 if whole or leave_out else 1 + spare - n_small)
         found.append(sums[used] ^ mixed(names[used]))
         if leave_out:
             less = np.repeat(sums, sizes) - values
@@ -103,7 +104,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         if whole and len(starts) < segments:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment)
             found.append(mixed((empty + np.uint64(1)) * np.uint64(BASE) + np.uint64(band + 1)))
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate(found)), min(shared)
 
 
 def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -120,7 +121,7 @@ def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     digest = xxhash.xxh3_128_digest(shingles)
                     if len(shingles) and digest not in seen:
                         seen.add(digest)
-                        keys.append(segment_keys(shingles, percent))
+                        keys.append(segment_keys(shingles, percent)[0])
                         ids.append(np.full(len(keys[-1]), doc_id))
                 if keys:
                     yield pa.RecordBatch.from_arrays(
@@ -162,36 +163,41 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def describe(text: bytes) -> tuple[int, bytes]:
+    def describe(text: bytes) -> tuple[int, int, bytes]:
         shingles = shingle_set(text, width)
-        return len(shingles), xxhash.xxh3_128_digest(shingles)
+        shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
+        return len(shingles), shared, xxhash.xxh3_128_digest(shingles)
 
-    sets = stored(map_texts(docs, describe, "n_shingles long, digest binary"), "sets")
+    sets = stored(map_texts(docs, describe, "n_shingles long, least_shared int, digest binary"), "sets")
     firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
     classes = stored(sets.join(firsts, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
+        "doc_id", "n_shingles", "least_shared", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
 
     met = index_sets(docs, width, percent).withColumn("here", F.count("*").over(Window.partitionBy("key"))).where("here > 1")
-    sizes = classes.select("doc_id", "first_id", "n_shingles")
-    shared = stored(met.join(sizes, "doc_id").select("key", F.col("first_id").alias("id"), "n_shingles").distinct(), "shared")
+    shared = stored(met.join(classes, "doc_id").select("key", F.col("first_id").alias("id"), "n_shingles", "least_shared")
+                    .distinct(), "shared")
     leads = shared.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     meetings = shared.join(leads, "key")
-    texts = stored(docs.join(meetings.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    likely = meetings.groupBy("id").agg(F.count("*").alias("n_met"), F.first("least_shared").alias("least_shared"))
+    texts = stored(docs.join(likely.where("n_met >= least_shared").select(F.col("id").alias("doc_id")), "doc_id", "left_semi"),
+                   "texts")
 
-    often = (meetings.where("id != lead").groupBy("id", "lead").count()
+    often = (meetings.where("id != lead").groupBy("id", "lead", "least_shared").count().where("count >= least_shared")
              .groupBy("id").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
     links = stored(compare(often.select(F.col("lead").alias("a"), F.col("id").alias("b")), texts, width, percent), "links")
     joined = connect(links, f"{folder}/joined")
 
-    placed = stored(meetings.select("key", "id", "n_shingles").join(joined, F.col("id") == F.col("node"), "left")
-                    .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "placed")
+    placed = stored(meetings.join(joined, F.col("id") == F.col("node"), "left").select(
+        "key", "id", "n_shingles", "least_shared", F.coalesce("component", "id").alias("component")), "placed")
     apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
     open_keys = stored(placed.join(apart, "key"), "apart")
     one, other = open_keys.alias("one"), open_keys.alias("other")
     fits = F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent
     pairs = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component")) & fits)
-             .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
+             .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
+             .agg(F.count("*").alias("n_met"), F.first(F.greatest("one.least_shared", "other.least_shared")).alias("least"))
+             .where("n_met >= least"))
     more = stored(compare(pairs, texts, width, percent), "more")
     copies = classes.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = connect(links.unionByName(more).unionByName(copies), f"{folder}/groups")

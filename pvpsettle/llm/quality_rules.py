@@ -88,7 +88,7 @@ def rate_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns as they came."""
-    place = max(map(len, docs.columns)) * "_" + "judged"
-    judged = map_texts(docs.withColumn(place, docs["text"]), lambda text: judge(text)[-1:],
-                       "passed_all_rules boolean", columns=(place,))
-    return judged.where(judged[judged.columns[-1]]).select(*docs.columns)
+    spare = "_" * (1 + max(map(len, docs.columns)))
+    judged = map_texts(docs.withColumn(spare, docs["text"]), lambda text: judge(text)[-1:],
+                       f"{spare}_kept boolean", columns=(spare,))
+    return judged.where(judged[f"{spare}_kept"]).select(*docs.columns)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvpsettle.llm import (
     balanced_mix, contamination, importance_sampling, near_duplicates, personal_data,
-    quality_rules, token_records, url_rules, web_archive,
+    quality_rules, repeated_passages, token_records, url_rules, web_archive,
 )
 from pvpsettle.session import work_dir
 
@@ -83,3 +84,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near_duplicates.group_duplicates(table(spark, folder, "documents"), work_dir(spark, "near-duplicates"),
                                             width=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur twice."""
+    kept = repeated_passages.remove_repeats(table(spark, folder, "documents"), work_dir(spark, "repeats"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
