@@ -130,19 +130,31 @@ def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, KEYS)
 
 
-def compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents that are similar enough."""
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that its size is known and it is made once."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def compare(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents that are similar enough.
+
+    Only the texts of these documents are moved.
+    """
 
     def similar(one: bytes, other: bytes) -> tuple[bool]:
         x, y = shingle_set(one, width), shingle_set(other, width)
         both = len(np.intersect1d(x, y, assume_unique=True))
         return (100 * both >= percent * (len(x) + len(y) - both),)
 
+    pairs = stored(pairs.select("a", "b"), f"{folder}/pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{folder}/ids")
+    texts = stored(docs.join(ids, "doc_id", "left_semi"), f"{folder}/texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (map_texts(pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b"),
-                      similar, "similar boolean", columns=("text_a", "text_b"))
-            .where("similar").select("a", "b"))
+    return stored(map_texts(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b"),
+                            similar, "similar boolean", columns=("text_a", "text_b"))
+                  .where("similar").select("a", "b"), f"{folder}/links")
 
 
 def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -155,12 +167,6 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     several texts, linked by any of them, but get a row each. A null doc_id is
     linked with nothing. ``folder`` must be shared by the cluster and new.
     """
-    spark = docs.sparkSession
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def describe(text: bytes) -> tuple[int, int, bytes]:
@@ -168,37 +174,34 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
         shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
         return len(shingles), shared, xxhash.xxh3_128_digest(shingles)
 
-    sets = stored(map_texts(docs, describe, "n_shingles long, least_shared int, digest binary"), "sets")
-    firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
+    sets = stored(map_texts(docs, describe, "n_shingles long, least_shared int, digest binary"), f"{folder}/sets")
+    firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), f"{folder}/firsts")
     classes = stored(sets.join(firsts, "digest", "left").select(
-        "doc_id", "n_shingles", "least_shared", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
+        "doc_id", "n_shingles", "least_shared", F.coalesce("first_id", "doc_id").alias("first_id")), f"{folder}/classes")
 
     met = index_sets(docs, width, percent).withColumn("here", F.count("*").over(Window.partitionBy("key"))).where("here > 1")
     shared = stored(met.join(classes, "doc_id").select("key", F.col("first_id").alias("id"), "n_shingles", "least_shared")
-                    .distinct(), "shared")
+                    .distinct(), f"{folder}/shared")
     leads = shared.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     meetings = shared.join(leads, "key")
-    likely = meetings.groupBy("id").agg(F.count("*").alias("n_met"), F.first("least_shared").alias("least_shared"))
-    texts = stored(docs.join(likely.where("n_met >= least_shared").select(F.col("id").alias("doc_id")), "doc_id", "left_semi"),
-                   "texts")
 
     often = (meetings.where("id != lead").groupBy("id", "lead", "least_shared").count().where("count >= least_shared")
              .groupBy("id").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
-    links = stored(compare(often.select(F.col("lead").alias("a"), F.col("id").alias("b")), texts, width, percent), "links")
+    links = compare(often.select(F.col("lead").alias("a"), F.col("id").alias("b")), docs, f"{folder}/first", width, percent)
     joined = connect(links, f"{folder}/joined")
 
     placed = stored(meetings.join(joined, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "n_shingles", "least_shared", F.coalesce("component", "id").alias("component")), "placed")
+        "key", "id", "n_shingles", "least_shared", F.coalesce("component", "id").alias("component")), f"{folder}/placed")
     apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
-    open_keys = stored(placed.join(apart, "key"), "apart")
+    open_keys = stored(placed.join(apart, "key"), f"{folder}/apart")
     one, other = open_keys.alias("one"), open_keys.alias("other")
     fits = F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent
     pairs = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component")) & fits)
              .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
              .agg(F.count("*").alias("n_met"), F.first(F.greatest("one.least_shared", "other.least_shared")).alias("least"))
              .where("n_met >= least"))
-    more = stored(compare(pairs, texts, width, percent), "more")
+    more = compare(pairs, docs, f"{folder}/second", width, percent)
     copies = classes.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = connect(links.unionByName(more).unionByName(copies), f"{folder}/groups")
     return (classes.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -207,6 +210,6 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
 
 def keep_first(docs: DataFrame, folder: str, width: int = 5, percent: int = 80) -> DataFrame:
     """The first document of each group, with all its columns; repeated rows of it stay."""
-    rest = (group_duplicates(docs, folder, width, percent).where("doc_id != component_id")
-            .select(F.col("doc_id").alias("repeated_id")).distinct())
+    rest = stored(group_duplicates(docs, folder, width, percent).where("doc_id != component_id")
+                  .select(F.col("doc_id").alias("repeated_id")).distinct(), f"{folder}/rest")
     return docs.join(rest, docs["doc_id"] == rest["repeated_id"], "left_anti")
