@@ -30,7 +30,8 @@ INDEX = fields_of("doc_id long, shard int, offset long, length long, tokens_befo
 RECORD = fields_of("doc_id long, shard int, tokens_before long, n_tokens long, ids_crc32 long")
 ROWS_AT_ONCE = 128
 # Distinct words that a task remembers; about 200 bytes each.
-MOST_WORDS = 800_000
+MOST_WORDS = 1_500_000
+MARKS = ".,;:!?%*$&#|"
 
 
 def masked_crc(data: bytes) -> int:
@@ -70,17 +71,24 @@ class WordTokens(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; marks after a letter are always tokens of their own."""
+        stems = {word: stem for word in words if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
+        names = list((words - stems.keys() | set(stems.values())) - self.keys())
+        self.update(zip(names, self.encode([f" {name}" for name in names]), strict=True))
+        marks = list({word[len(stem):] for word, stem in stems.items()})
+        tails = dict(zip(marks, self.encode(marks), strict=True))
+        self.update({word: self[stem] + tails[word[len(stem):]] for word, stem in stems.items()})
+
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
         # Where white space runs on, the tokenizer looks at the whole run.
         plain = [all(words[1:]) and not (words[-1].isspace() or text.endswith(" "))
                  for text, words in zip(texts, split, strict=True)]
-        unseen = {word for words, ok in zip(split, plain, strict=True) if ok for word in words[1:]} - self.keys()
-        if len(self) + len(unseen) > MOST_WORDS:
+        words = set().union(*(words[1:] for words, ok in zip(split, plain, strict=True) if ok))
+        if len(self) > MOST_WORDS:
             self.clear()
-            unseen = {word for words, ok in zip(split, plain, strict=True) if ok for word in words[1:]}
-        names = list(unseen)
-        self.update(zip(names, self.encode([f" {word}" for word in names]), strict=True))
+        self.learn(words - self.keys())
         firsts = iter(self.encode([words[0] if ok else text
                                    for text, words, ok in zip(texts, split, plain, strict=True)]))
         return [next(firsts) + (b"".join(map(self.__getitem__, words[1:])) if ok else b"")
