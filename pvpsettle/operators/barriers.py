@@ -94,15 +94,15 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
 
 
 def count_release(settlements: DataFrame, responses: DataFrame, request_col: str,
-                  release_col: str, max_legs: int = 2) -> DataFrame:
+                  release_col: str) -> DataFrame:
     """Release once a settlement has as many response rows as legs.
 
-    Every response row counts, whatever its leg or success. Only the
-    ``max_legs`` earliest rows per settlement matter, and Spark keeps just
+    Every response row counts, whatever its leg or success. Only as many of the
+    earliest rows matter as the largest trade has legs, and Spark keeps just
     those per map task before the shuffle, so a settlement id carrying a huge
-    number of rows never reaches one task whole. ``max_legs`` must be at least
-    the number of legs of every trade (two for FX trades).
+    number of rows never reaches one task whole.
     """
+    max_legs = settlements.agg(F.max(F.size("legs"))).first()[0] or 0
     first = Window.partitionBy("settlement_id").orderBy("response_ts")
     earliest = (responses.select("settlement_id", "response_ts")
                 .withColumn("_rank", F.row_number().over(first))

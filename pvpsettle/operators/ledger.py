@@ -37,15 +37,12 @@ class Increment:
     status_reports: DataFrame
 
 
-def daily_increments(feeds, lookback_days: int = 1) -> list[Increment]:
+def daily_increments(feeds) -> list[Increment]:
     """Split the feeds into one increment per UTC day of landing or arrival.
 
-    A settlement touched on day ``d`` is recomputed from the rows of days
-    ``d - lookback_days`` to ``d``. Responses count only within a minute of
-    their request and instructions land within the hour, so an older row can
-    no longer change the state of a settlement touched on ``d``; the
-    look-back keeps each merge proportional to the increment, not to the
-    history. Only the list of distinct days reaches the driver.
+    A settlement touched on a day is recomputed from everything landed up to its
+    end, however long ago. The filters are plain ranges of the stored times, so
+    files outside them are skipped. Only the distinct days reach the driver.
     """
     inst_day = utc_date("landed_ts")
     resp_day = utc_date("response_ts")
@@ -55,14 +52,14 @@ def daily_increments(feeds, lookback_days: int = 1) -> list[Increment]:
             .distinct().orderBy("d").collect())
     out = []
     for (day,) in days:
-        first = day - dt.timedelta(days=lookback_days)
-        out.append(Increment(
-            feeds.instructions.where(inst_day == F.lit(day)),
-            feeds.receipts.where(resp_day == F.lit(day)),
-            feeds.status_reports.where(resp_day == F.lit(day)),
-            feeds.instructions.where(inst_day.between(F.lit(first), F.lit(day))),
-            feeds.receipts.where(resp_day.between(F.lit(first), F.lit(day))),
-            feeds.status_reports.where(resp_day.between(F.lit(first), F.lit(day)))))
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        end = F.lit(start + dt.timedelta(days=1))
+        landed = [feeds.instructions.where(F.col("landed_ts") < end),
+                  feeds.receipts.where(F.col("response_ts") < end),
+                  feeds.status_reports.where(F.col("response_ts") < end)]
+        times = ("landed_ts", "response_ts", "response_ts")
+        new = [rows.where(F.col(time) >= F.lit(start)) for rows, time in zip(landed, times)]
+        out.append(Increment(*new, *landed))
     return out
 
 

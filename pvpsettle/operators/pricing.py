@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import AMOUNT, RATE
 
-# Sell amounts are rounded down to a multiple of this many units.
-SELL_LOT = 10_000
+# Sell amounts are rounded down to a multiple of 10,000 units: this many zeros.
+SELL_LOT_ZEROS = 4
 # Reference tables above this many rows are joined without a broadcast hint.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -39,7 +39,7 @@ def rate_matrix(quotes: DataFrame) -> DataFrame:
 def price(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add ``rate`` (sell units per unit bought) and ``sell_amount``.
 
-    The product is exact and then rounded down to a multiple of ``SELL_LOT``.
+    The product is exact and then rounded down to a multiple of 10,000.
     Unknown pairs (compared exactly) and missing amounts get null rate and
     sell amount.
     """
@@ -50,11 +50,10 @@ def price(requests: DataFrame, quotes: DataFrame) -> DataFrame:
                            & (F.col("sell_currency") == F.col("_sell")), "left")
     priced = F.col("buy_amount").isNotNull() & F.col("_rate").isNotNull()
     gross = F.col("buy_amount") * F.col("_rate")
-    lot = F.lit(SELL_LOT)
     return (joined
             .withColumn("rate", F.when(priced, F.col("_rate")))
             .withColumn("sell_amount",
-                        F.when(priced, (F.floor(gross / lot) * lot).cast(AMOUNT)))
+                        F.when(priced, F.floor(gross, F.lit(-SELL_LOT_ZEROS)).cast(AMOUNT)))
             .withColumn("_pair_known", F.col("_rate").isNotNull())
             .drop("_buy", "_sell", "_rate"))
 

@@ -4,7 +4,9 @@
 ``client_factory``, sends the requests of each Arrow batch concurrently (at
 most ``capacity`` at once), waits up to ``timeout_seconds`` per call and
 closes the client when the partition is done. A call that does not answer in
-time yields a TIMEOUT row instead of failing the job.
+time yields a TIMEOUT row instead of failing the job, and one that raises an
+exception an ERROR row. A call's time runs from when it is sent, not while it
+waits for its turn; a client must end its calls at some time of its own.
 
 Spark may retry a task, so a request can be sent more than once. Every call
 carries ``request_key`` (settlement, leg and message type), which a client
@@ -16,6 +18,8 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import datetime as dt
+import threading
+import time
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
-OK, REFUSED, TIMEOUT = "OK", "REFUSED", "TIMEOUT"
+OK, REFUSED, TIMEOUT, ERROR = "OK", "REFUSED", "TIMEOUT", "ERROR"
 
 RESPONSE_SCHEMA = StructType([
     StructField("settlement_id", StringType()),
@@ -47,8 +51,33 @@ class ServiceClient(Protocol):
         ...
 
 
-def _respond(client: ServiceClient, request: dict) -> dict:
-    return client.call(request)
+class _Call:
+    """One call, timed from when it is sent."""
+
+    def __init__(self, client: ServiceClient, request: dict, seconds: float):
+        self.client, self.request, self.seconds = client, request, seconds
+        self.sent = threading.Event()
+        self.ends = 0.0
+
+    def __call__(self) -> dict:
+        self.ends = time.monotonic() + self.seconds
+        self.sent.set()
+        answer = self.client.call(self.request)
+        if time.monotonic() > self.ends:
+            raise cf.TimeoutError
+        return answer
+
+    def answer(self, future: cf.Future) -> tuple:
+        """Status, success and response time."""
+        self.sent.wait()
+        try:
+            answer = future.result(timeout=max(0.0, self.ends - time.monotonic()))
+            ok = bool(answer["success"])
+            return OK if ok else REFUSED, ok, answer.get("response_ts")
+        except cf.TimeoutError:
+            return TIMEOUT, None, None
+        except Exception:
+            return ERROR, None, None
 
 
 def call_service(requests: DataFrame, client_factory: Callable[[], ServiceClient],
@@ -69,21 +98,12 @@ def call_service(requests: DataFrame, client_factory: Callable[[], ServiceClient
         try:
             for batch in batches:
                 records = batch.to_dict("records")
-                futures = [pool.submit(_respond, client, {**r, "request_key":
-                                       f"{r['settlement_id']}/{r['leg_no']}/{msg_type}"})
-                           for r in records]
-                rows = []
-                for r, fut in zip(records, futures):
-                    key = f"{r['settlement_id']}/{r['leg_no']}/{msg_type}"
-                    try:
-                        answer = fut.result(timeout=timeout_seconds)
-                        ok = bool(answer["success"])
-                        rows.append((r["settlement_id"], int(r["leg_no"]), msg_type, key,
-                                     OK if ok else REFUSED, ok, answer.get("response_ts")))
-                    except cf.TimeoutError:
-                        fut.cancel()
-                        rows.append((r["settlement_id"], int(r["leg_no"]), msg_type, key,
-                                     TIMEOUT, None, None))
+                keys = [f"{r['settlement_id']}/{r['leg_no']}/{msg_type}" for r in records]
+                calls = [_Call(client, {**r, "request_key": key}, timeout_seconds)
+                         for r, key in zip(records, keys)]
+                futures = [pool.submit(call) for call in calls]
+                rows = [(r["settlement_id"], int(r["leg_no"]), msg_type, key, *call.answer(future))
+                        for r, key, call, future in zip(records, keys, calls, futures)]
                 yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
@@ -100,5 +120,5 @@ def utc_now() -> dt.datetime:
 
 def with_response_time(df: DataFrame) -> DataFrame:
     """Fill a missing response time of answered calls with the time of collection."""
-    return df.withColumn("response_ts", F.when(F.col("status") != TIMEOUT,
+    return df.withColumn("response_ts", F.when(F.col("status").isin(OK, REFUSED),
                                                F.coalesce("response_ts", F.current_timestamp())))

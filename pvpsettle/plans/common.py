@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import barriers, trades
-from ..session import ensure_skew_handling
 from ..sources.feeds import read_table
 
 
@@ -19,12 +18,7 @@ class Feeds:
 
 
 def load_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """The three settlement feeds of ``folder``, read with declared schemas.
-
-    Jobs load their feeds here, which also enables the adaptive skew handling
-    the settlement plans rely on (see :func:`ensure_skew_handling`).
-    """
-    ensure_skew_handling(spark)
+    """The three settlement feeds of ``folder``, read with declared schemas."""
     return Feeds(read_table(spark, folder, "fx_instructions"),
                  read_table(spark, folder, "reservation_receipts"),
                  read_table(spark, folder, "payment_status_reports"))

@@ -24,28 +24,6 @@ RECOMMENDED_CONF = {
 }
 
 
-# The batch settlement joins responses to settlements and aggregates on the
-# same partitioning. A settlement id holding a large share of all responses is
-# split by adaptive skew handling only if it may add an exchange before the
-# aggregate (whose map-side partial aggregation then shrinks the hot key).
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-
-def ensure_skew_handling(spark: SparkSession) -> None:
-    """Enable adaptive skew-join splitting unless the session chose otherwise.
-
-    Keys the session has set explicitly are left alone.
-    """
-    chosen = spark.conf.getAll
-    for key, value in SKEW_SETTINGS.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
-
-
 def build_session(master: str | None = None, app_name: str = "pvpsettle",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -65,13 +43,16 @@ def build_session(master: str | None = None, app_name: str = "pvpsettle",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is created
-    and registered so that later calls in the same session agree.
+    A local session that names none gets a fresh folder, which later calls
+    share. On a cluster that is an error: executors would each write to their
+    own disk, and later reads would miss those files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="pvpsettle-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -1,7 +1,7 @@
 """Reading and writing the feeds, in batch and as streams.
 
-Every read declares its schema, so a malformed file fails loudly instead of
-changing a column type. Parquet, JSON and CSV are supported for both modes.
+Every read declares its schema, and a malformed JSON or CSV row stops the read
+instead of turning into nulls. Parquet, JSON and CSV are supported for both modes.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ def read_feed(spark: SparkSession, path: str, kind: str, fmt: str = "parquet",
     schema = TABLES[kind]
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(schema).format(fmt).options(**TEXT_OPTIONS.get(fmt, {}))
+    if fmt != "parquet":
+        reader = reader.option("mode", "FAILFAST")
     if stream and max_files is not None and max_files > 0:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
     return reader.load(path)

@@ -311,24 +311,13 @@ def window_metrics_processing_time(spark: SparkSession, folder: str,
                                    seconds: int = metrics.WINDOW_SECONDS) -> DataFrame:
     """Wall-clock latency and throughput per window of processing time.
 
-    Each completion's latency runs from its start to the moment the stream
-    processes it, and it is counted in the window of that moment: the measure
-    of how fast the running system settles, not of the data's own times.
-    Windows split across micro-batches are merged when read.
+    Each completion's latency runs from its start to the moment the settlement
+    stream stored it, and it is counted in the window of that moment: the
+    measure of how fast the running system settles, not of the data's own times.
     """
-    out, events = run_settlement(spark, folder, "window_metrics_processing_time")
-
-    def append_windows(batch: DataFrame, batch_id: int) -> None:
-        now = F.current_timestamp()
-        done = (batch.where((F.col("stage") == "payment") & (F.col("outcome") == "RELEASED"))
-                .withColumn("latency_ms", millis_between("start_ts", now)))
-        metrics.window_metrics(done, seconds, now).write.mode("overwrite").parquet(
-            f"{out}/processing_windows/batch={batch_id}")
-
-    (spark.readStream.schema(events.schema).parquet(f"{out}/events")
-     .writeStream.foreachBatch(append_windows)
-     .option("checkpointLocation", f"{out}/checkpoints/processing_windows")
-     .trigger(availableNow=True).start()).awaitTermination()
-    stored = spark.read.parquet(f"{out}/processing_windows")
-    merged = metrics.merge_stats(stored, ["window_start", "window_end"])
-    return merged.withColumn("per_sec", F.col("n") / F.lit(float(seconds)))
+    _, events = run_settlement(spark, folder, "window_metrics_processing_time")
+    stored = F.col("_metadata.file_modification_time")
+    done = (events.where((F.col("stage") == "payment") & (F.col("outcome") == "RELEASED"))
+            .select("*", stored.alias("stored_ts"))
+            .withColumn("latency_ms", millis_between("start_ts", F.col("stored_ts"))))
+    return metrics.window_metrics(done, seconds, F.col("stored_ts"))

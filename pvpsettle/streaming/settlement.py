@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, Stru
 from ..functions.columns import fx_trade_legs, is_complete
 from ..operators.barriers import DEADLINE_SECONDS
 from . import barrier
+from .replay import END_OF_REPLAY
 
 # Event time a feed may run behind its own newest row before rows count as late.
 WATERMARK_DELAY = "10 seconds"
@@ -54,9 +55,14 @@ def _null(name: str, dtype: str) -> F.Column:
     return F.lit(None).cast(dtype).alias(name)
 
 
+def _heartbeat(key: str, time: str) -> F.Column:
+    """The row that ends a replay. Other rows without a key answer nothing and are left out."""
+    return F.col(key).isNull() & (F.col(time) == F.lit(END_OF_REPLAY))
+
+
 def instruction_events(instructions: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Complete instructions (and heartbeats) as events timed by their landing."""
-    return (instructions.where(F.col("instruction_id").isNull() | is_complete())
+    return (instructions.where(_heartbeat("instruction_id", "landed_ts") | is_complete())
             .select(F.col("instruction_id").alias("settlement_id"),
                     F.lit(barrier.INSTRUCTION).alias("kind"),
                     F.col("landed_ts").alias("event_ts"),
@@ -69,7 +75,8 @@ def instruction_events(instructions: DataFrame, delay: str = WATERMARK_DELAY) ->
 
 def response_events(responses: DataFrame, kind: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Responses with a known success flag (and heartbeats) as events timed by arrival."""
-    return (responses.where(F.col("settlement_id").isNull() | F.col("success").isNotNull())
+    return (responses.where(_heartbeat("settlement_id", "response_ts")
+                            | (F.col("settlement_id").isNotNull() & F.col("success").isNotNull()))
             .select("settlement_id", F.lit(kind).alias("kind"),
                     F.col("response_ts").alias("event_ts"),
                     _null("start_us", "bigint"), _null("landed_us", "bigint"), _null("context", "string"),

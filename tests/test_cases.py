@@ -86,6 +86,23 @@ def test_count_rule_counts_rows_not_legs(spark):
     assert strict.where(F.col("ready_ts").isNotNull()).count() == 0
 
 
+def test_count_rule_waits_for_every_leg_of_larger_trades(spark):
+    settlements = (trades.open_settlements(instructions(spark, [instruction("T1")]))
+                   .withColumn("legs", F.concat("legs", F.slice("legs", 1, 1))))
+    feed = receipts(spark, [receipt(n, "T1", n, 100 * n) for n in (1, 2, 3)])
+    (row,) = barriers.count_release(settlements, feed, "start_ts", "ready_ts").collect()
+    assert utc(row.ready_ts) == at(300)
+    (row,) = barriers.count_release(settlements, feed.where("leg_no < 3"), "start_ts", "ready_ts").collect()
+    assert row.ready_ts is None
+
+
+def test_price_is_floored_before_any_rounding(spark):
+    quotes = spark.createDataFrame([("EUR", "USD", Decimal("0.0099999999"))], FX_QUOTES)
+    requests = spark.createDataFrame([(1, at(0), "EUR", "USD", Decimal("1000000.01"), 0, 1)], TRADE_REQUESTS)
+    (row,) = pricing.price(requests, quotes).collect()
+    assert row.sell_amount == 0
+
+
 def test_floor_and_reverse_rates(spark):
     quotes = spark.createDataFrame([("EUR", "USD", Decimal("1.2000000000"))], FX_QUOTES)
     requests = spark.createDataFrame([

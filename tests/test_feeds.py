@@ -38,3 +38,10 @@ def test_stream_round_trip_with_a_cap(spark, odd):
 def test_unknown_format_is_refused(spark, odd):
     with pytest.raises(ValueError):
         read_feed(spark, odd, "fx_instructions", "avro")
+
+
+def test_malformed_json_row_stops_the_read(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    (tmp_path / "feed.json").write_text('{"receipt_id": 1, "settlement_id": "A"}\n{"receipt_id": 2, "settl\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_feed(spark, str(tmp_path), "reservation_receipts", "json").collect()

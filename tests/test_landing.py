@@ -5,7 +5,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from pvpsettle.operators import ledger
-from pvpsettle.plans.common import load_feeds
+from pvpsettle.plans.common import Feeds, load_feeds
+
+from .builders import instruction, instructions, receipt, receipts, report, reports
 from pvpsettle.session import checkpoint_root
 from pvpsettle.sources import landing
 
@@ -64,3 +66,15 @@ def test_ledger_remerge_and_split_do_not_matter(spark, sf0001):
     assert sorted(map(tuple, whole.current().collect())) == final
     states = {r.state for r in book.current().collect()}
     assert states <= {ledger.OPEN, ledger.RESERVED, ledger.COMPLETED}
+
+
+def test_instruction_landing_days_late_completes_its_settlement(spark):
+    day = 24 * 3600 * 1000
+    feeds = Feeds(instructions(spark, [instruction("A", landed_ms=3 * day)]),
+                  receipts(spark, [receipt(1, "A", 0, 500), receipt(2, "A", 1, 500)]),
+                  reports(spark, [report(1, "A", 0, 900), report(2, "A", 1, 900)]))
+    book = ledger.Ledger(spark, f"{_scratch(spark)}/ledger")
+    for increment in ledger.daily_increments(feeds):
+        book.merge(increment)
+    (row,) = book.current().collect()
+    assert row.state == ledger.COMPLETED

@@ -65,3 +65,33 @@ def test_slow_calls_time_out_without_failing(spark):
     by_leg = {(r.leg_no, r.status) for r in out}
     assert by_leg == {(0, service.OK), (1, service.TIMEOUT)}
     assert all(r.response_ts is None for r in out if r.status == service.TIMEOUT)
+
+
+class EvenClient:
+    """Takes equally long for every call."""
+
+    def call(self, request):
+        time.sleep(0.6)
+        return {"success": True, "response_ts": request["request_ts"]}
+
+    def close(self):
+        pass
+
+
+class FailingClient(EvenClient):
+    def call(self, request):
+        raise ConnectionError("made up for the test")
+
+
+def test_calls_waiting_for_their_turn_do_not_time_out(spark):
+    out = service.call_service(_requests(spark, 6), EvenClient, "pacs.009", timeout_seconds=1.5,
+                               capacity=1, partitions=1).collect()
+    assert {r.status for r in out} == {service.OK}
+    out = service.call_service(_requests(spark, 6), EvenClient, "pacs.009", timeout_seconds=0.3,
+                               capacity=6, partitions=1).collect()
+    assert {r.status for r in out} == {service.TIMEOUT}
+
+
+def test_client_errors_become_rows(spark):
+    out = service.call_service(_requests(spark, 2), FailingClient, "pacs.009", partitions=1).collect()
+    assert [r.status for r in out] == [service.ERROR] * 2
