@@ -30,7 +30,7 @@ INDEX = fields_of("doc_id long, shard int, offset long, length long, tokens_befo
 RECORD = fields_of("doc_id long, shard int, tokens_before long, n_tokens long, ids_crc32 long")
 ROWS_AT_ONCE = 128
 # Distinct words that a task remembers; about 200 bytes each.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 1_000_000
 MARKS = ".,;:!?%*$&#|"
 
 
@@ -53,7 +53,7 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids of words that follow a space, as bytes.
 
     The byte-level tokenizer never joins a word with the one after it when a
@@ -61,7 +61,8 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        # A plain dict of texts and bytes is nothing that the garbage collector must walk through.
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -74,11 +75,11 @@ class WordTokens(dict):
     def learn(self, words: set[str]) -> None:
         """Encode new words; marks after a letter are always tokens of their own."""
         stems = {word: stem for word in words if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
-        names = list((words - stems.keys() | set(stems.values())) - self.keys())
-        self.update(zip(names, self.encode([f" {name}" for name in names]), strict=True))
+        names = list((words - stems.keys() | set(stems.values())) - self.known.keys())
+        self.known.update(zip(names, self.encode([f" {name}" for name in names]), strict=True))
         marks = list({word[len(stem):] for word, stem in stems.items()})
         tails = dict(zip(marks, self.encode(marks), strict=True))
-        self.update({word: self[stem] + tails[word[len(stem):]] for word, stem in stems.items()})
+        self.known.update({word: self.known[stem] + tails[word[len(stem):]] for word, stem in stems.items()})
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
@@ -86,12 +87,12 @@ class WordTokens(dict):
         plain = [all(words[1:]) and not (words[-1].isspace() or text.endswith(" "))
                  for text, words in zip(texts, split, strict=True)]
         words = set().union(*(words[1:] for words, ok in zip(split, plain, strict=True) if ok))
-        if len(self) > MOST_WORDS:
-            self.clear()
-        self.learn(words - self.keys())
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        self.learn(words - self.known.keys())
         firsts = iter(self.encode([words[0] if ok else text
                                    for text, words, ok in zip(texts, split, plain, strict=True)]))
-        return [next(firsts) + (b"".join(map(self.__getitem__, words[1:])) if ok else b"")
+        return [next(firsts) + (b"".join(map(self.known.__getitem__, words[1:])) if ok else b"")
                 for words, ok in zip(split, plain, strict=True)]
 
 

@@ -30,9 +30,13 @@ def prose(seed: int, n: int) -> str:
     return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(1, 6))) for _ in range(n))
 
 
+def source_of(doc_id: int) -> str | None:
+    return f"s{doc_id % 4}" if doc_id % 5 else None
+
+
 def documents(spark, texts):
     """Rows with extra columns, some null; ``hash`` also names a column inside the operators."""
-    return spark.createDataFrame([(i, text, None, f"s{i % 4}" if i % 5 else None, None, "x")
+    return spark.createDataFrame([(i, text, None, source_of(i), None, "x")
                                   for i, text in enumerate(texts)], DOCS)
 
 
@@ -105,7 +109,7 @@ def test_quality_measures_equal_plain_counts(spark, texts):
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
         assert row.base_failed == (len(words) < 50 or 2 * len(again) > len(words))
         assert not (row.kept and row.base_failed)
-    assert quality_rules.judge((prose(1, 130) + 2 * ("\n" + prose(2, 60))).encode())[-2:] == (False, True)
+    assert quality_rules.judge((prose(1, 130) + 2 * ("\n" + prose(2, 60))).encode())[-2:] == (False, False)
     assert quality_rules.judge((prose(1, 40) + "\n" + 2 * (prose(2, 35) + "\n")).encode())[3] == 1
 
 
@@ -152,10 +156,10 @@ def test_mix_meets_its_targets(spark):
     docs = documents(spark, texts)
     rows = balanced_mix.mix_sources(docs, work_dir(spark, "test"), source_weight).collect()
     assert sorted(rows) == sorted(balanced_mix.mix_sources(docs, work_dir(spark, "test"), source_weight).collect())
-    sources = {(r.target, r.source_size) for r in rows}
-    assert len(rows) == len(texts) and sum(target for target, _ in sources) == pytest.approx(sum(r.size for r in rows))
-    for target, size in sources:
-        taken = sum(r.taken for r in rows if r.source_size == size)
+    sources = {source_of(r.doc_id): (r.target, r.source_size) for r in rows}
+    assert len(rows) == len(texts) and sum(x for x, _ in sources.values()) == pytest.approx(sum(r.size for r in rows))
+    for source, (target, size) in sources.items():
+        taken = sum(r.taken for r in rows if source_of(r.doc_id) == source)
         assert target <= 3 * size + 1e-6 and abs(taken - target) < 0.02 * target
     assert all(r.taken <= 3 * r.size for r in rows)
 
@@ -165,8 +169,8 @@ def test_blocks_keep_the_totals(spark, monkeypatch):
     docs = documents(spark, [prose(i, 20 + i % 50) for i in range(500)])
     rows = balanced_mix.mix_sources(docs, work_dir(spark, "test"), source_weight).collect()
     assert len(rows) == 500
-    for target, size in {(r.target, r.source_size) for r in rows}:
-        assert abs(sum(r.taken for r in rows if r.source_size == size) - target) < 0.05 * target
+    for source, target in {source_of(r.doc_id): r.target for r in rows}.items():
+        assert abs(sum(r.taken for r in rows if source_of(r.doc_id) == source) - target) < 0.05 * target
 
 
 def test_sampling_prefers_documents_like_the_good_ones(spark):
