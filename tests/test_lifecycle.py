@@ -173,3 +173,13 @@ def test_state_stays_small_under_a_flood_of_answers():
     run.batch(ghost, watermark_us=7200 * SECOND)
     book = json.loads(run.state.value[0])
     assert len(json.loads(book["GHOST"][0])["res"]) == 1
+
+
+def test_processing_time_windows_hold_every_completion(spark, sf0001):
+    """Completions of several micro-batches fall into several windows."""
+    from pvpsettle.plans.settlement import settle_trades_batch
+    from pvpsettle.streaming.jobs import window_metrics_processing_time
+
+    windows = window_metrics_processing_time(spark, sf0001).collect()
+    assert len(windows) > 1
+    assert sum(w.n for w in windows) == settle_trades_batch(spark, sf0001).count()
