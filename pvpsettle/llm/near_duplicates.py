@@ -195,12 +195,19 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
     open_keys = stored(placed.join(apart, "key"), f"{folder}/apart")
-    one, other = open_keys.alias("one"), open_keys.alias("other")
+    # Similar sets share ``least_shared`` keys. So they still share their rarest
+    # one when each set leaves out one key less than that, the most common first.
+    common = open_keys.groupBy("key").count()
+    ranked = F.row_number().over(Window.partitionBy("id").orderBy(F.col("count").desc(), "key"))
+    rare = stored(open_keys.join(common, "key").withColumn("place", ranked).where("place >= least_shared"), f"{folder}/rare")
+    one, other = rare.alias("one"), rare.alias("other")
     fits = F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent
-    pairs = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component")) & fits)
-             .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
-             .agg(F.count("*").alias("n_met"), F.first(F.greatest("one.least_shared", "other.least_shared")).alias("least"))
-             .where("n_met >= least"))
+    met = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component")) & fits)
+           .select(F.col("one.id").alias("a"), F.col("other.id").alias("b"),
+                   F.greatest("one.least_shared", "other.least_shared").alias("least")).distinct())
+    keys = open_keys.select("key", "id")
+    pairs = (met.join(keys.withColumnRenamed("id", "a"), "a").join(keys.withColumnRenamed("id", "b"), ["b", "key"])
+             .groupBy("a", "b", "least").count().where("count >= least"))
     more = compare(pairs, docs, f"{folder}/second", width, percent)
     copies = classes.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = connect(links.unionByName(more).unionByName(copies), f"{folder}/groups")
