@@ -7,30 +7,42 @@ are then compared exactly. Small sets have too few shingles for that: they get
 half as many segments, and each segment is also indexed with any one shingle
 left out. A cost estimate chooses for each band.
 
+Each set also has a sketch: for each of many bins, whether it holds an odd number
+of the set's shingles. Every bin in which two sketches differ stands for at least
+one shingle that only one of the sets has. So most documents that meet by chance
+are told apart without their texts, and no similar ones are.
+
 Comparing all documents that meet would take too long in a large group of
-copies. So each document is first compared with one other that it meets often,
-and after that only documents that no chain of links joins yet.
+copies. So each document is first compared with the nearest of a few that it
+meets, and after that only documents that no chain of links joins yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import count
 from math import ceil, exp, factorial
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvpsettle.llm.components import connect
 from pvpsettle.llm.texts import BASE, ROWS_AT_ONCE, STEP, fields_of, map_texts, mixed, window_hashes, word_hashes
 
 BAND = 1.3
-KEYS = fields_of("key long, doc_id long")
+SKETCH_BINS = 1024
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BINS // 64)]
+KEYS = fields_of("key long, set_id long")
+# In larger sets nearly every bin is a toss-up, so they get a second sketch with more bins.
+LARGE_SET = 2_000
+LARGE_BINS = 16_384
+SETS = "large_sketch binary, n_shingles long, least_shared int, set_id long, digest binary, " + ", ".join(f"{part} long" for part in SKETCH)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -107,27 +119,50 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return np.unique(np.concatenate(found)), min(shared)
 
 
+def identify(shingles: np.ndarray) -> tuple[int, bytes]:
+    """A short and a long hash of a whole set."""
+    digest = xxhash.xxh3_128_digest(shingles)
+    return int.from_bytes(digest[:8], "little", signed=True), digest
+
+
+def sketch(shingles: np.ndarray, bins: int = SKETCH_BINS) -> np.ndarray:
+    """For each bin, whether it holds an odd number of shingles, 64 bins to a number."""
+    held = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins)
+    return np.packbits(held % 2 == 1).view(np.int64)
+
+
+def difference(one: str, other: str) -> Column:
+    """At least so many shingles are in only one of two sets."""
+    return reduce(add, (F.bit_count(F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))) for part in SKETCH))
+
+
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """False only for sets whose sizes or sketches rule out that they are similar enough."""
+    x, y = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    return ((F.least(x, y) * 100 >= F.greatest(x, y) * percent)
+            & (difference(one, other) * (100 + percent) <= (x + y) * (100 - percent)))
+
+
 def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """A row for each document and key; a task indexes equal sets once."""
+    """A row for each set and key; a task indexes equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part, ids, keys = batch.slice(at, ROWS_AT_ONCE), [], []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(),
-                                        part.column("text").cast(pa.large_binary()).to_pylist(), strict=True):
+                ids, keys = [], []
+                for text in batch.column("text").slice(at, ROWS_AT_ONCE).cast(pa.large_binary()).to_pylist():
                     shingles = shingle_set(text, width)
-                    digest = xxhash.xxh3_128_digest(shingles)
+                    set_id, digest = identify(shingles)
                     if len(shingles) and digest not in seen:
                         seen.add(digest)
                         keys.append(segment_keys(shingles, percent)[0])
-                        ids.append(np.full(len(keys[-1]), doc_id))
+                        ids.append(np.full(len(keys[-1]), set_id))
                 if keys:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], names=KEYS.names)
 
-    return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, KEYS)
+    return docs.where("doc_id is not null and text is not null").select("text").mapInArrow(run, KEYS)
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
@@ -136,11 +171,24 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def compare(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents that are similar enough.
+def rule_out(pairs: DataFrame, sets: DataFrame, folder: str, percent: int) -> DataFrame:
+    """The pairs but for those of large sets whose second sketches differ too much."""
 
-    Only the texts of these documents are moved.
-    """
+    def near(one: bytes, other: bytes) -> tuple[int]:
+        if not one or not other:
+            return (0,)
+        return (int(np.bitwise_count(np.frombuffer(one, np.uint8) ^ np.frombuffer(other, np.uint8)).sum()),)
+
+    pairs = stored(pairs, f"{folder}/met")
+    one, other = (sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                              F.col("large_sketch").alias(f"sketch_{name}")) for name in ("a", "b"))
+    differing = map_texts(pairs.join(one, "a").join(other, "b"), near, "differing long", columns=("sketch_a", "sketch_b"))
+    return differing.where(F.col("differing") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select(
+        "a", "b").distinct()
+
+
+def compare(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents that are similar enough."""
 
     def similar(one: bytes, other: bytes) -> tuple[bool]:
         x, y = shingle_set(one, width), shingle_set(other, width)
@@ -148,10 +196,8 @@ def compare(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent:
         return (100 * both >= percent * (len(x) + len(y) - both),)
 
     pairs = stored(pairs.select("a", "b"), f"{folder}/pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{folder}/ids")
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), f"{folder}/texts")
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    first = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    second = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return stored(map_texts(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b"),
                             similar, "similar boolean", columns=("text_a", "text_b"))
                   .where("similar").select("a", "b"), f"{folder}/links")
@@ -169,49 +215,50 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def describe(text: bytes) -> tuple[int, int, bytes]:
+    def describe(text: bytes) -> tuple:
         shingles = shingle_set(text, width)
         shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
-        return len(shingles), shared, xxhash.xxh3_128_digest(shingles)
-
-    sets = stored(map_texts(docs, describe, "n_shingles long, least_shared int, digest binary"), f"{folder}/sets")
-    firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), f"{folder}/firsts")
-    classes = stored(sets.join(firsts, "digest", "left").select(
-        "doc_id", "n_shingles", "least_shared", F.coalesce("first_id", "doc_id").alias("first_id")), f"{folder}/classes")
-
-    met = index_sets(docs, width, percent).withColumn("here", F.count("*").over(Window.partitionBy("key"))).where("here > 1")
-    shared = stored(met.join(classes, "doc_id").select("key", F.col("first_id").alias("id"), "n_shingles", "least_shared")
-                    .distinct(), f"{folder}/shared")
-    leads = shared.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    meetings = shared.join(leads, "key")
-
-    often = (meetings.where("id != lead").groupBy("id", "lead", "least_shared").count().where("count >= least_shared")
-             .groupBy("id").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
-    links = compare(often.select(F.col("lead").alias("a"), F.col("id").alias("b")), docs, f"{folder}/first", width, percent)
+        large = sketch(shingles, LARGE_BINS).tobytes() if len(shingles) > LARGE_SET else None
+        return large, len(shingles), shared, *identify(shingles), *sketch(shingles).tolist()
+
+    sets = stored(map_texts(docs, describe, SETS), f"{folder}/sets")
+    known = sets.where("n_shingles > 0 and doc_id is not null")
+    # Equal sets are one from here on, under the smallest doc_id that has it.
+    firsts = stored(known.groupBy("digest").agg(F.min("doc_id").alias("id"), *(
+        F.first(name).alias(name) for name in ("set_id", "n_shingles", "least_shared", *SKETCH))), f"{folder}/firsts")
+    copies = known.join(firsts.select("digest", "id"), "digest").where("doc_id != id").select(
+        F.col("id").alias("a"), F.col("doc_id").alias("b"))
+
+    by_key = Window.partitionBy("key")
+    shared = stored(index_sets(docs, width, percent)
+                    .select("*", F.min("set_id").over(by_key).alias("lead"), F.max("set_id").over(by_key).alias("last"))
+                    .where("lead < last").select("key", "set_id", "lead"), f"{folder}/shared")
+    near = (shared.where("set_id != lead").select("set_id", "lead").distinct().alias("met")
+            .join(firsts.alias("one"), F.col("met.set_id") == F.col("one.set_id"))
+            .join(firsts.alias("other"), (F.col("met.lead") == F.col("other.set_id")) & may_be_similar("one", "other", percent))
+            .groupBy(F.col("one.id").alias("b"))
+            .agg(F.min_by("other.id", F.struct(difference("one", "other"), "other.id")).alias("a")))
+    links = compare(near, docs, f"{folder}/first", width, percent)
     joined = connect(links, f"{folder}/joined")
 
-    placed = stored(meetings.join(joined, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "n_shingles", "least_shared", F.coalesce("component", "id").alias("component")), f"{folder}/placed")
-    apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("key"))
-    open_keys = stored(placed.join(apart, "key"), f"{folder}/apart")
+    members = firsts.join(joined, F.col("id") == F.col("node"), "left").select(
+        "set_id", "least_shared", F.coalesce("component", "id").alias("component"))
+    apart = (shared.select("key", "set_id").join(members, "set_id")
+             .select("*", F.min("component").over(by_key).alias("least"), F.max("component").over(by_key).alias("most"),
+                     F.count("*").over(by_key).alias("met"))
+             .where("least < most").select("key", "set_id", "least_shared", "component", "met").distinct())
     # Similar sets share ``least_shared`` keys. So they still share their rarest
     # one when each set leaves out one key less than that, the most common first.
-    common = open_keys.groupBy("key").count()
-    ranked = F.row_number().over(Window.partitionBy("id").orderBy(F.col("count").desc(), "key"))
-    rare = stored(open_keys.join(common, "key").withColumn("place", ranked).where("place >= least_shared"), f"{folder}/rare")
-    one, other = rare.alias("one"), rare.alias("other")
-    fits = F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent
-    met = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component")) & fits)
-           .select(F.col("one.id").alias("a"), F.col("other.id").alias("b"),
-                   F.greatest("one.least_shared", "other.least_shared").alias("least")).distinct())
-    keys = open_keys.select("key", "id")
-    pairs = (met.join(keys.withColumnRenamed("id", "a"), "a").join(keys.withColumnRenamed("id", "b"), ["b", "key"])
-             .groupBy("a", "b", "least").count().where("count >= least"))
+    ranked = F.row_number().over(Window.partitionBy("set_id").orderBy(F.col("met").desc(), "key"))
+    rare = stored(apart.withColumn("place", ranked).where("place >= least_shared").select("key", "set_id", "component")
+                  .join(firsts.select("set_id", "id", "n_shingles", *SKETCH), "set_id"), f"{folder}/rare")
+    met = rare.alias("one").join(rare.alias("other"), (F.col("one.key") == F.col("other.key")) & (
+        F.col("one.component") < F.col("other.component")) & may_be_similar("one", "other", percent))
+    pairs = rule_out(met.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), known,
+                     f"{folder}/second", percent)
     more = compare(pairs, docs, f"{folder}/second", width, percent)
-    copies = classes.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     groups = connect(links.unionByName(more).unionByName(copies), f"{folder}/groups")
-    return (classes.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return (sets.join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 

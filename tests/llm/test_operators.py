@@ -82,6 +82,17 @@ def test_similar_sets_share_enough_keys(percent):
                 assert len(np.intersect1d(a, b)) >= max(need_a, need_b)
 
 
+@pytest.mark.parametrize("bins", [near_duplicates.SKETCH_BINS, near_duplicates.LARGE_BINS])
+def test_sketches_never_differ_more_than_their_sets(bins):
+    draw = np.random.default_rng(3)
+    for size in (1, 40, 900, 20_000):
+        one = np.unique(draw.integers(0, 2**64, size, np.uint64))
+        other = np.union1d(one[size // 10:], draw.integers(0, 2**64, size // 10, np.uint64))
+        sketches = [near_duplicates.sketch(x, bins).view(np.uint8) for x in (one, other)]
+        differing = np.bitwise_count(sketches[0] ^ sketches[1]).sum()
+        assert differing <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = {r.node: r.component for r in connect(links, work_dir(spark, "test")).collect()}
