@@ -10,11 +10,12 @@ file and position, so records can be read in any order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,15 @@ from pvpsettle.llm.texts import fields_of, record_batch
 
 INDEX = fields_of("doc_id long, shard int, offset long, length long, tokens_before long, n_tokens long")
 RECORD = fields_of("doc_id long, shard int, tokens_before long, n_tokens long, ids_crc32 long")
-ROWS_AT_ONCE = 128
+ROWS_AT_ONCE = 256
 # Distinct words that a task remembers; about 200 bytes each.
 MOST_WORDS = 1_000_000
 MARKS = ".,;:!?%*$&#|"
+# How the vocabulary writes a space at the start of a token.
+SPACE = "\u0120"
+WORD_START = re.compile(r" (?=\S)")
+# Without these, every space has a word after it.
+WIDE_SPACE = re.compile(r"\s\s|\s\Z")
 
 
 def masked_crc(data: bytes) -> int:
@@ -56,15 +62,18 @@ def unframe(record: bytes) -> bytes:
 class WordTokens:
     """Token ids of words that follow a space, as bytes.
 
-    The byte-level tokenizer never joins a word with the one after it when a
-    single space stands between them, so each distinct word is encoded once.
+    The byte-level tokenizer always begins anew at a space that something other
+    than white space follows, so each distinct word is encoded once. New words are
+    encoded as one text, and cut where a token begins with a space.
     """
 
     def __init__(self, path: str):
         # A plain dict of texts and bytes is nothing that the garbage collector must walk through.
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        size = self.tokenizer.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(size)])
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -72,28 +81,36 @@ class WordTokens:
     def encode(self, texts: list[str]) -> list[bytes]:
         return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words without spaces, each as if after a space."""
+        if not words:
+            return []
+        packed = self.encode([" " + " ".join(words)])[0]
+        starts = (np.flatnonzero(self.begins[np.frombuffer(packed, f"<u{self.width}")]) * self.width).tolist()
+        return [packed[start:end] for start, end in zip(starts, [*starts[1:], len(packed)], strict=True)]
+
     def learn(self, words: set[str]) -> None:
         """Encode new words; marks after a letter are always tokens of their own."""
+        spaced = [word for word in words if " " in word]
+        self.known.update(zip(spaced, self.encode([f" {word}" for word in spaced]), strict=True))
+        words = words.difference(spaced)
         stems = {word: stem for word in words if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
         names = list((words - stems.keys() | set(stems.values())) - self.known.keys())
-        self.known.update(zip(names, self.encode([f" {name}" for name in names]), strict=True))
+        self.known.update(zip(names, self.encode_words(names), strict=True))
         marks = list({word[len(stem):] for word, stem in stems.items()})
         tails = dict(zip(marks, self.encode(marks), strict=True))
         self.known.update({word: self.known[stem] + tails[word[len(stem):]] for word, stem in stems.items()})
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        # Where white space runs on, the tokenizer looks at the whole run.
-        plain = [all(words[1:]) and not (words[-1].isspace() or text.endswith(" "))
-                 for text, words in zip(texts, split, strict=True)]
-        words = set().union(*(words[1:] for words, ok in zip(split, plain, strict=True) if ok))
+        split = [WORD_START.split(text) if WIDE_SPACE.search(text) else text.split(" ") for text in texts]
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        self.learn(words - self.known.keys())
-        firsts = iter(self.encode([words[0] if ok else text
-                                   for text, words, ok in zip(texts, split, plain, strict=True)]))
-        return [next(firsts) + (b"".join(map(self.known.__getitem__, words[1:])) if ok else b"")
-                for words, ok in zip(split, plain, strict=True)]
+        new: set[str] = set()
+        for words in split:
+            new.update(filterfalse(self.known.__contains__, words[1:]))
+        self.learn(new)
+        firsts = self.encode([words[0] for words in split])
+        return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)]
 
 
 @lru_cache(1)

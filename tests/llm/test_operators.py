@@ -211,6 +211,14 @@ def test_token_records_equal_the_tokenizer(spark, texts):
         token_records.unframe(record[:-6] + b"x" + record[-5:])
 
 
+def test_words_encode_as_in_their_text():
+    words = token_records.WordTokens(token_records.tokenizer_file(TOKENIZER))
+    draw = random.Random(4)
+    parts = [" ", " ", "\n", "\t", "\xa0", "\x85", "\u3000", "a", "Be", "é", "'s", "22", ".", "!!", "<|endoftext|>", "日", "\u0301"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)]
+    assert words.encode_texts(texts) == words.encode(texts)
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(1, "http://a/", "é" * 600), (2, None, "é" * 600), (3, "http://b/", "x"), (4, "u", "x"), (5, "v", None)]
     target = work_dir(spark, "test")
