@@ -61,6 +61,34 @@ def top_agents_by_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.top_agents(demand.liquidity_demand(_legs(spark, folder)), 3)
 
 
+PEAK_RESERVED_SQL = SETTLEMENT_STAGES + """,
+holds AS (
+  SELECT l.currency, l.delivery_bic, l.amount, r.ok_ts AS from_ts,
+         coalesce(p.ok_ts, coalesce(ready.ready_ts, l.start_ts) + INTERVAL 60 SECOND) AS until_ts
+  FROM legs l JOIN reservation_legs r USING (settlement_id, leg_no)
+  LEFT JOIN payment_legs p USING (settlement_id, leg_no)
+  LEFT JOIN ready USING (settlement_id)
+  WHERE r.ok_ts IS NOT NULL
+),
+moments AS (SELECT DISTINCT currency, delivery_bic, from_ts AS ts FROM holds),
+held AS (
+  SELECT m.currency, m.delivery_bic, m.ts, coalesce(sum(h.amount), 0) AS amount
+  FROM moments m LEFT JOIN holds h
+    ON h.currency = m.currency AND h.delivery_bic = m.delivery_bic
+   AND h.from_ts <= m.ts AND h.until_ts > m.ts
+  GROUP BY m.currency, m.delivery_bic, m.ts
+)
+SELECT DISTINCT ON (currency, delivery_bic)
+       currency, delivery_bic, CAST(amount AS DECIMAL(28,2)) AS peak_amount, ts AS peak_ts
+FROM held ORDER BY currency, delivery_bic, amount DESC, ts
+"""
+
+
+def peak_reserved_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+    """The most each paying agent has reserved at one moment, per currency, and when."""
+    return demand.peak_held(demand.reserved_holds(settled(spark, folder)))
+
+
 CURRENCY_PAIR_VOLUME_SQL = SETTLEMENT_STAGES + """
 SELECT CAST(timezone('UTC', start_ts) AS DATE) AS trade_date, buy_currency, sell_currency, count(*) AS n_trades,
        CAST(sum(buy_amount) AS DECIMAL(28,2)) AS buy_total,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import messages as msg
-from ..functions.columns import is_complete, missing_fields
-from ..operators import barriers, trades
+from ..functions.columns import is_complete, missing_fields, utc_minute
+from ..operators import barriers, packages, trades
 from ..session import work_dir
 from .common import load_feeds, settled
 from .settlement_sql import SETTLEMENT_STAGES
@@ -460,3 +460,36 @@ def payment_barrier_count_rule(spark: SparkSession, folder: str) -> DataFrame:
                                    feeds.status_reports, "ready_ts", "completed_ts")
     return (state.where(F.col("completed_ts").isNotNull())
             .select("settlement_id", "start_ts", "ready_ts", "completed_ts"))
+
+
+# --- release_linked_trades -----------------------------------------------------
+
+LINKED_TRADES_SQL = SETTLEMENT_STAGES + """
+SELECT s.trading_delivery_bic, to_timestamp(epoch_us(s.start_ts) // 60000000 * 60) AS minute_start,
+       count(*) AS n_legs, count(r.ok_ts) AS n_reserved,
+       CASE WHEN count(r.ok_ts) = count(*) THEN max(r.ok_ts) END AS ready_ts
+FROM settlements s JOIN reservation_legs r USING (settlement_id)
+GROUP BY 1, 2
+"""
+
+
+def release_linked_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Release packages of linked trades once every leg of every trade is reserved.
+
+    The feed names no packages, so trades that one agent starts within the same
+    UTC minute count as linked. Writes ``packages`` and, for all legs of ready
+    packages, ``payment_requests`` under a new folder of the checkpoint root.
+    Returns the packages as stored.
+    """
+    out = work_dir(spark, "release_linked_trades")
+    keys = ["trading_delivery_bic", "minute_start"]
+    feeds = load_feeds(spark, folder)
+    (barriers.reservation_stage(trades.open_settlements(feeds.instructions), feeds.receipts)
+     .withColumn("minute_start", utc_minute("start_ts"))
+     .select(*keys, "settlement_id", "legs", "reservation", "ready_ts")
+     .write.parquet(f"{out}/reserved"))
+    reserved = spark.read.parquet(f"{out}/reserved")
+    packages.package_status(reserved, keys).write.parquet(f"{out}/packages")
+    released = spark.read.parquet(f"{out}/packages")
+    packages.package_payments(reserved, released, keys).write.parquet(f"{out}/payment_requests")
+    return released

@@ -27,6 +27,7 @@ BATCH = [
     (settlement.payment_barrier, settlement.PAYMENT_BARRIER_SQL),
     (settlement.reservation_barrier_count_rule, settlement.RESERVATION_COUNT_RULE_SQL),
     (settlement.payment_barrier_count_rule, settlement.PAYMENT_COUNT_RULE_SQL),
+    (settlement.release_linked_trades, settlement.LINKED_TRADES_SQL),
     (metrics.latency_stats, metrics.LATENCY_BY_PAIR_SQL),
     (metrics.window_metrics, metrics.WINDOW_METRICS_SQL),
     (metrics.merge_window_stats, metrics.MINUTE_STATS_SQL),
@@ -34,6 +35,7 @@ BATCH = [
     (reports.liquidity_demand, reports.LIQUIDITY_DEMAND_SQL),
     (reports.hourly_liquidity_demand, reports.HOURLY_LIQUIDITY_DEMAND_SQL),
     (reports.top_agents_by_demand, reports.TOP_AGENTS_SQL),
+    (reports.peak_reserved_liquidity, reports.PEAK_RESERVED_SQL),
     (reports.currency_pair_volume, reports.CURRENCY_PAIR_VOLUME_SQL),
     (reports.daily_settled_by_currency, reports.DAILY_SETTLED_SQL),
     (reports.agent_gross_flows, reports.AGENT_GROSS_FLOWS_SQL),
