@@ -30,8 +30,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/?#@:\"'<>]{1,200}:[^\s/?#@\"'<>]{1,200}(?=@)")
-VALUE = re.compile(r"(?: (?:is|no\.?|number))?\s{0,3}[:=#]?\s{0,3}[\"']?((?:[A-Z0-9]{2,6} ){1,8}[A-Z0-9]{1,6}\b|[A-Za-z0-9_./+-]{6,200})")
+LOGIN = re.compile(r"[^\s/?#@:\"'<>]++:[^\s/?#@\"'<>]++(?=@)")
+VALUE = re.compile(r"(?: (?:is|no\.?|number))?\s{0,3}[:=#]?\s{0,3}[\"']?((?:[A-Z0-9]{2,6} ){1,8}[A-Z0-9]{1,6}\b|(?=[A-Za-z0-9_./+-]{6}))")
+# An identifier without spaces, of any length; VALUE only finds where it begins.
+RUN = re.compile(r"[A-Za-z0-9_./+-]++")
 FIELDS = ("n_email long, n_ip long, n_card long, n_phone long, n_added long, "
           "base_sha256 string, spans string")
 
@@ -61,6 +63,7 @@ def only_digits(text: str) -> str:
 def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """The spans of each kind, in order, none overlapping another of its kind."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
+    rejected = 0  # The end of the last run with too few digits; what is left of it has no more.
     for last, (kind, length) in anchors().iter(text):
         found, free = spans[kind], spans[kind][-1][1] if spans[kind] else 0
         if kind == "email":
@@ -73,9 +76,17 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if last + 1 >= free and (login := LOGIN.match(text, last + 1)):
                 found.append(login.span())
         elif last + 1 >= free and not text[last - length : last - length + 1].isalnum():
-            value = VALUE.match(text, last + 1)
-            if value and len(only_digits(value[1])) >= 4:
-                found.append(value.span(1))
+            if not (value := VALUE.match(text, last + 1)):
+                continue
+            start, end = value.span(1)
+            if is_run := start == end:
+                if start < rejected:
+                    continue
+                end = RUN.match(text, start).end()
+            if len(only_digits(text[start:end])) >= 4:
+                found.append((start, end))
+            elif is_run:
+                rejected = end
     spans["ip"] = [x.span() for x in ADDRESS.finditer(text)
                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in x[0].split("."))]
     spans["card"] = [x.span() for x in CARD.finditer(text)

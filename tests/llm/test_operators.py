@@ -141,8 +141,19 @@ def test_personal_data_spans():
     assert not any(personal_data.find_spans("").values())
 
 
+def test_long_secrets_are_found_whole():
+    # Made up for the test.
+    secret, user, password = "aB3.x-9_" * 75 + "end", "u" * 300, "p4" * 200
+    text = f"token: {secret} and https://{user}:{password}@host.example/"
+    spans = personal_data.find_spans(text)
+    assert [text[a:b] for a, b in spans["secret"]] == [secret]
+    assert [text[a:b] for a, b in spans["login"]] == [f"{user}:{password}"]
+    assert personal_data.mask_personal_data(f"token: {secret}.") == "token: <secret>"
+
+
 def test_personal_data_in_long_runs_takes_linear_time():
-    for text in ("1" * 200_000, "a" * 200_000 + "@", "+1" + "." * 200_000, "1." * 100_000):
+    for text in ("1" * 200_000, "a" * 200_000 + "@", "+1" + "." * 200_000, "1." * 100_000, "token-" * 200_000,
+                 "://a:" * 100_000):
         personal_data.find_spans(text)
 
 
