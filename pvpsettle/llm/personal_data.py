@@ -20,10 +20,10 @@ from pvpsettle.llm.texts import map_texts
 
 KINDS = ("email", "ip", "card", "phone", "login", "account", "secret")
 BASE_KINDS = KINDS[:4]
-# Words before an identifier, and the kind of identifier that follows them.
+# Words before an identifier, in lower case, and the kind of identifier that follows them.
 CUES = {
     "account": ("iban", "account", "acct", "passport", "ssn", "tax id"),
-    "secret": ("token", "secret", "password", "passwd", "api_key", "apikey", "api key"),
+    "secret": ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "api key"),
 }
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -31,9 +31,13 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:\"'<>]++:[^\s/?#@\"'<>]++(?=@)")
-VALUE = re.compile(r"(?: (?:is|no\.?|number))?\s{0,3}[:=#]?\s{0,3}[\"']?((?:[A-Z0-9]{2,6} ){1,8}[A-Z0-9]{1,6}\b|(?=[A-Za-z0-9_./+-]{6}))")
+LEAD = r"(?: (?i:is|no\.?|number))?[\"']?\s{0,3}"
+VALUE = re.compile(LEAD + r"[:=#]?\s{0,3}[\"']?((?:[A-Z0-9]{2,6} ){1,8}[A-Z0-9]{1,6}\b|(?=[A-Za-z0-9_./+-]{6}))")
 # An identifier without spaces, of any length; VALUE only finds where it begins.
 RUN = re.compile(r"[A-Za-z0-9_./+-]++")
+# After a colon or equals sign a secret needs no digits and can hold most signs.
+# An ordinary word there counts too: rather that than leave a password in the text.
+ASSIGNED = re.compile(LEAD + r"[:=]{1,2}>?\s{0,3}[\"']?([^\s\"'<>]{5,}[^\s\"'<>,;)\]}])")
 FIELDS = ("n_email long, n_ip long, n_card long, n_phone long, n_added long, "
           "base_sha256 string, spans string")
 
@@ -45,12 +49,22 @@ def anchors() -> ahocorasick.Automaton:
     automaton.add_word("://", ("login", 3))
     for kind, words in CUES.items():
         for word in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                automaton.add_word(form, (kind, len(form)))
+            automaton.add_word(word, (kind, len(word)))
     automaton.make_automaton()
     return automaton
 
 
+def lowered(text: str) -> str:
+    """The text with A-Z in lower case; all else, and so every position, stays."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
+def begins_word(text: str, at: int) -> bool:
+    """Whether a word begins at ``at``, also one inside a name such as accessToken."""
+    before = text[at - 1 : at]
+    return not before.isalnum() or before.islower() and text[at].isupper()
+
+
 def luhn(digits: str) -> bool:
     doubled = [int(x) * 2 for x in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(x - 9 * (x > 9) for x in doubled)) % 10 == 0
@@ -64,7 +78,7 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """The spans of each kind, in order, none overlapping another of its kind."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     rejected = 0  # The end of the last run with too few digits; what is left of it has no more.
-    for last, (kind, length) in anchors().iter(text):
+    for last, (kind, length) in anchors().iter(lowered(text)):
         found, free = spans[kind], spans[kind][-1][1] if spans[kind] else 0
         if kind == "email":
             start = last
@@ -75,18 +89,18 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         elif kind == "login":
             if last + 1 >= free and (login := LOGIN.match(text, last + 1)):
                 found.append(login.span())
-        elif last + 1 >= free and not text[last - length : last - length + 1].isalnum():
-            if not (value := VALUE.match(text, last + 1)):
-                continue
-            start, end = value.span(1)
-            if is_run := start == end:
-                if start < rejected:
-                    continue
-                end = RUN.match(text, start).end()
-            if len(only_digits(text[start:end])) >= 4:
-                found.append((start, end))
-            elif is_run:
-                rejected = end
+        elif last + 1 >= free and begins_word(text, last + 1 - length):
+            value = VALUE.match(text, last + 1)
+            if value and len(only_digits(value[1])) >= 4:
+                found.append(value.span(1))
+            elif kind == "secret" and (assigned := ASSIGNED.match(text, last + 1)):
+                found.append(assigned.span(1))
+            elif value and value.start(1) >= rejected:
+                run = RUN.match(text, value.start(1))
+                if len(only_digits(run[0])) >= 4:
+                    found.append(run.span())
+                else:
+                    rejected = run.end()
     spans["ip"] = [x.span() for x in ADDRESS.finditer(text)
                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in x[0].split("."))]
     spans["card"] = [x.span() for x in CARD.finditer(text)

@@ -151,9 +151,27 @@ def test_long_secrets_are_found_whole():
     assert personal_data.mask_personal_data(f"token: {secret}.") == "token: <secret>"
 
 
+@pytest.mark.parametrize(("text", "kind", "value"), [
+    # Made up for the test.
+    ("API key: ab12cd34", "secret", "ab12cd34"),
+    ("apiKey=ab12cd34", "secret", "ab12cd34"),
+    ("İ accessToken = 'ab12cd34'", "secret", "ab12cd34"),
+    ("Tax ID 12-3456789", "account", "12-3456789"),
+    ("ACCOUNT NO 12345678", "account", "12345678"),
+    ("(password=hunter2)", "secret", "hunter2"),
+    ('{"password": "p@ss,word!"}', "secret", "p@ss,word!"),
+    ("PASSWORD: LETMEIN NOW", "secret", "LETMEIN"),
+    ("token: ABC123 DEF456 7890", "secret", "ABC123 DEF456 7890"),
+    ("the token of thanks", "secret", None),
+    ("account: closed today", "account", None),
+])
+def test_cues_in_any_case_and_secrets_with_few_digits(text, kind, value):
+    assert [text[a:b] for a, b in personal_data.find_spans(text)[kind]] == ([value] if value else [])
+
+
 def test_personal_data_in_long_runs_takes_linear_time():
     for text in ("1" * 200_000, "a" * 200_000 + "@", "+1" + "." * 200_000, "1." * 100_000, "token-" * 200_000,
-                 "://a:" * 100_000):
+                 "://a:" * 100_000, "token=," * 100_000, "token=" + ",)" * 100_000):
         personal_data.find_spans(text)
 
 
