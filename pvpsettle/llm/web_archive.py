@@ -25,7 +25,7 @@ def record_id(page_id) -> F.Column:
 
 def header_field(header, name: str) -> F.Column:
     """A header field's value, null where the header lacks it."""
-    value = F.regexp_extract(header, rf"(?m)^{name}: ([^\r\n]*)", 1)
+    value = F.regexp_extract(header, rf"(?md)^{name}: ([^\r\n]*)", 1)
     return F.when(value != "", value)
 
 
@@ -68,26 +68,35 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored payloads with size and SHA-1; a damaged one stops the job."""
+    """The stored payloads; a damaged one stops the job."""
     stored = spark.read.parquet(f"{folder}/payloads")
     sound = F.sha2("payload", 256) == F.col("digest")
     return stored.select(
         F.when(sound, F.col("digest")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest"))).alias("digest"),
-        "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+        "payload")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: its fields, its full payload and, as ``record``, its exact bytes.
 
     The payload is the full one for revisits too, though their record has none.
+    A record whose length or payload is not what its header says stops the job,
+    whichever columns are used.
     """
-    headers = spark.read.parquet(f"{folder}/headers")
     header = F.col("header")
-    body = F.when(header_field(header, "Content-Length") == "0", F.lit(b"")).otherwise(F.col("payload"))
-    return headers.join(read_payloads(spark, folder), "digest").select(
-        "page_id", "payload_bytes", "payload_digest",
-        header_field(header, "WARC-Type").alias("record_type"),
+    record_type = header_field(header, "WARC-Type")
+    head = F.encode(F.concat(header, F.lit(LINE)), "UTF-8")
+    body = F.when(record_type == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+    records = spark.read.parquet(f"{folder}/headers").join(read_payloads(spark, folder), "digest").select(
+        "page_id", "header", "payload", F.sha1("payload").alias("sha1"),
+        F.concat(head, body, F.lit((LINE * 2).encode())).alias("record"))
+    body_bytes = F.octet_length("record") - F.octet_length(head) - len(LINE * 2)
+    sound = (body_bytes == header_field(header, "Content-Length").cast("long")) & (
+        F.concat(F.lit("sha1:"), "sha1") == header_field(header, "WARC-Payload-Digest"))
+    damaged = F.raise_error(F.concat(F.lit("damaged record "), header_field(header, "WARC-Record-ID")))
+    return records.where(F.when(sound, True).otherwise(damaged.cast("boolean"))).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.col("sha1").alias("payload_digest"),
+        record_type.alias("record_type"),
         header_field(header, "X-Refers-To-Page").cast("long").alias("refers_to"),
         header_field(header, "WARC-Target-URI").alias("url"),
-        "payload",
-        F.concat(F.encode(F.concat(header, F.lit(LINE)), "UTF-8"), body, F.lit((LINE * 2).encode())).alias("record"))
+        "payload", "record")

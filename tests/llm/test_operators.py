@@ -264,6 +264,21 @@ def test_archive_gives_back_every_record(spark):
     assert spark.read.parquet(f"{target}/payloads").count() == 3
 
 
+@pytest.mark.parametrize(("field", "wrong"), [("Content-Length: ", "Content-Length: 1"),
+                                             ("Payload-Digest: sha1:", "Payload-Digest: sha1:0")])
+def test_a_record_unlike_its_header_stops_the_job(spark, field, wrong):
+    source, target = work_dir(spark, "test"), work_dir(spark, "test")
+    pages = spark.createDataFrame([(1, "http://a/\u2028Content-Length: 7", "text")], "page_id long, url string, html string")
+    web_archive.write_archive(pages, source)
+    assert web_archive.read_archive(spark, source).select("page_id").count() == 1
+    # Damaged on purpose for the test.
+    spark.read.parquet(f"{source}/headers").withColumn("header", F.replace("header", F.lit(field), F.lit(wrong))).write.parquet(
+        f"{target}/headers")
+    spark.read.parquet(f"{source}/payloads").write.parquet(f"{target}/payloads")
+    with pytest.raises(Exception, match="damaged record"):
+        web_archive.read_archive(spark, target).select("page_id").collect()
+
+
 def test_url_rules(spark):
     wanted = {
         "http://EXAMPLE.com/en/1?x": ("example.com", "/en/1", "example.com/en/", "block"),
