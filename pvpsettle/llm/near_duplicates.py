@@ -143,6 +143,18 @@ def may_be_similar(one: str, other: str, percent: int) -> Column:
             & (difference(one, other) * (100 + percent) <= (x + y) * (100 - percent)))
 
 
+def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The size, hashes and sketches of each document's shingle set."""
+
+    def describe(text: bytes) -> tuple:
+        shingles = shingle_set(text, width)
+        shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
+        large = sketch(shingles, LARGE_BINS).tobytes() if len(shingles) > LARGE_SET else None
+        return large, len(shingles), shared, *identify(shingles), *sketch(shingles).tolist()
+
+    return map_texts(docs, describe, SETS)
+
+
 def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """A row for each set and key; a task indexes equal sets once."""
 
@@ -215,13 +227,7 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def describe(text: bytes) -> tuple:
-        shingles = shingle_set(text, width)
-        shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
-        large = sketch(shingles, LARGE_BINS).tobytes() if len(shingles) > LARGE_SET else None
-        return large, len(shingles), shared, *identify(shingles), *sketch(shingles).tolist()
-
-    sets = stored(map_texts(docs, describe, SETS), f"{folder}/sets")
+    sets = stored(describe_sets(docs, width, percent), f"{folder}/sets")
     known = sets.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one from here on, under the smallest doc_id that has it.
     firsts = stored(known.groupBy("digest").agg(F.min("doc_id").alias("id"), *(
@@ -262,6 +268,36 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def link_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """All links between different texts, and the texts of each document.
+
+    The first table has every pair of texts, ``a`` < ``b``, whose shingle sets
+    have a Jaccard similarity of ``percent`` or more, also where other links join
+    them already. The second has the ``text_id`` of each text of a ``doc_id``;
+    texts with equal sets share one. So copies add no links, but in a group of
+    texts that all differ, links grow with the square of its size. Null ids, and
+    texts without words, are left out. ``folder`` must be shared by the cluster
+    and new.
+    """
+
+    def name(text: bytes) -> tuple[int | None]:
+        shingles = shingle_set(text, width)
+        return (identify(shingles)[0] if len(shingles) else None,)
+
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.col("text").alias("words"))
+    named = stored(map_texts(known, name, "text_id long", columns=("words",)).where("text_id is not null"), f"{folder}/named")
+    texts = stored(named.groupBy(F.col("text_id").alias("doc_id")).agg(F.first("text").alias("text")), f"{folder}/texts")
+    sets = stored(describe_sets(texts, width, percent), f"{folder}/sets")
+    keys = stored(index_sets(texts, width, percent), f"{folder}/keys")
+    met = (keys.withColumnRenamed("set_id", "a").join(keys.withColumnRenamed("set_id", "b"), "key")
+           .where("a < b").select("a", "b").distinct())
+    pairs = (met.join(sets.alias("one"), F.col("a") == F.col("one.doc_id"))
+             .join(sets.alias("other"), (F.col("b") == F.col("other.doc_id")) & may_be_similar("one", "other", percent))
+             .select("a", "b"))
+    links = compare(rule_out(pairs, sets, folder, percent), texts, folder, width, percent)
+    return links, named.select("doc_id", "text_id").distinct()
+
+
 def keep_first(docs: DataFrame, folder: str, width: int = 5, percent: int = 80) -> DataFrame:
     """The first document of each group, with all its columns; repeated rows of it stay."""
     rest = stored(group_duplicates(docs, folder, width, percent).where("doc_id != component_id")

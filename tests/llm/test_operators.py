@@ -69,6 +69,20 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert kept.columns == docs.columns and kept.where("doc_id = 16").count() == 0
 
 
+def test_links_are_all_similar_pairs_of_different_texts(spark, texts):
+    links, members = near_duplicates.link_duplicates(documents(spark, texts), work_dir(spark, "test"), 4, 85)
+    sets = {}
+    for doc_id, text_id in members.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[doc_id].lower())
+        shingles = frozenset(tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3)))
+        assert sets.setdefault(text_id, shingles) == shingles
+    assert len(set(sets.values())) == len(sets) and members.count() == sum(bool((x or "").split()) for x in texts)
+    wanted = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    found = [tuple(row) for row in links.collect()]
+    # Five versions of one text are ten links, not the four that join them.
+    assert sorted(found) == sorted(wanted) and len(found) >= 10
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_similar_sets_share_enough_keys(percent):
     draw = np.random.default_rng(percent)
