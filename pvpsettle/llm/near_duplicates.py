@@ -183,6 +183,18 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def under_mixed_keys(rows: DataFrame, value: str, folder: str) -> DataFrame:
+    """The rows whose key has different values, with the key's ``least`` value and its number of rows, ``met``.
+
+    The keys are stored first, so that one with very many rows is counted in
+    parts, and is split over tasks when they are joined back.
+    """
+    rows = stored(rows, f"{folder}/rows")
+    keys = stored(rows.groupBy("key").agg(F.min(value).alias("least"), F.max(value).alias("most"), F.count("*").alias("met"))
+                  .where("least < most").drop("most"), f"{folder}/keys")
+    return rows.join(keys, "key")
+
+
 def rule_out(pairs: DataFrame, sets: DataFrame, folder: str, percent: int) -> DataFrame:
     """The pairs but for those of large sets whose second sketches differ too much."""
 
@@ -235,10 +247,8 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     copies = known.join(firsts.select("digest", "id"), "digest").where("doc_id != id").select(
         F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
-    by_key = Window.partitionBy("key")
-    shared = stored(index_sets(docs, width, percent)
-                    .select("*", F.min("set_id").over(by_key).alias("lead"), F.max("set_id").over(by_key).alias("last"))
-                    .where("lead < last").select("key", "set_id", "lead"), f"{folder}/shared")
+    shared = stored(under_mixed_keys(index_sets(docs, width, percent), "set_id", f"{folder}/indexed")
+                    .select("key", "set_id", F.col("least").alias("lead")), f"{folder}/shared")
     near = (shared.where("set_id != lead").select("set_id", "lead").distinct().alias("met")
             .join(firsts.alias("one"), F.col("met.set_id") == F.col("one.set_id"))
             .join(firsts.alias("other"), (F.col("met.lead") == F.col("other.set_id")) & may_be_similar("one", "other", percent))
@@ -249,10 +259,8 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
 
     members = firsts.join(joined, F.col("id") == F.col("node"), "left").select(
         "set_id", "least_shared", F.coalesce("component", "id").alias("component"))
-    apart = (shared.select("key", "set_id").join(members, "set_id")
-             .select("*", F.min("component").over(by_key).alias("least"), F.max("component").over(by_key).alias("most"),
-                     F.count("*").over(by_key).alias("met"))
-             .where("least < most").select("key", "set_id", "least_shared", "component", "met").distinct())
+    apart = (under_mixed_keys(shared.select("key", "set_id").join(members, "set_id"), "component", f"{folder}/apart")
+             .select("key", "set_id", "least_shared", "component", "met").distinct())
     # Similar sets share ``least_shared`` keys. So they still share their rarest
     # one when each set leaves out one key less than that, the most common first.
     ranked = F.row_number().over(Window.partitionBy("set_id").orderBy(F.col("met").desc(), "key"))

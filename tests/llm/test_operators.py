@@ -69,6 +69,16 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert kept.columns == docs.columns and kept.where("doc_id = 16").count() == 0
 
 
+def test_mixed_keys_are_counted_without_a_window(spark, capsys):
+    rows = [(1, i % 50) for i in range(1_000)] + [(2, 7), (2, 7), (3, 5), (3, 4), (4, 1)]
+    found = near_duplicates.under_mixed_keys(spark.createDataFrame(rows, "key long, set_id long"), "set_id", work_dir(spark, "test"))
+    assert sorted(map(tuple, found.select("key", "set_id", "least", "met").collect())) == sorted(
+        [(1, i % 50, 0, 1_000) for i in range(1_000)] + [(3, 5, 4, 2), (3, 4, 4, 2)])
+    found.explain()
+    # A window would put all rows of a key into one task.
+    assert "Join" in (plan := capsys.readouterr().out) and "Window" not in plan
+
+
 def test_links_are_all_similar_pairs_of_different_texts(spark, texts):
     links, members = near_duplicates.link_duplicates(documents(spark, texts), work_dir(spark, "test"), 4, 85)
     sets = {}
