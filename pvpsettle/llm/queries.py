@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pvpsettle.llm import (
     balanced_mix, contamination, importance_sampling, near_duplicates, personal_data,
-    quality_rules, repeated_passages, token_records, url_rules, web_archive,
+    piece_tokens, quality_rules, repeated_passages, token_records, url_rules, web_archive,
 )
 from pvpsettle.session import work_dir
 
@@ -20,6 +20,7 @@ URL_RULES = (
 )
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur twice."""
     kept = repeated_passages.remove_repeats(table(spark, folder, "documents"), work_dir(spark, "repeats"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary, decode them, and give a checksum of both."""
+    model = token_records.tokenizer_file(PIECE_VOCABULARY)
+    tokens = piece_tokens.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), model)
+    return (piece_tokens.decode_ids(tokens.withColumn("ids_sha256", F.sha2("ids", 256)), model)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")))
