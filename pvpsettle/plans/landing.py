@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import ledger
+from ..functions.columns import utc_date
 from ..session import work_dir
 from ..sources import landing
 from ..sources.feeds import read_table
-from .common import load_feeds
+from ..streaming import book
+from .common import Feeds, load_feeds
 from .settlement_sql import COMPLETE, SETTLEMENT_STAGES
 
 LANDED_INSTRUCTIONS_SQL = f"""
@@ -58,15 +63,29 @@ def land_keyless_instruction_feed(spark: SparkSession, folder: str) -> DataFrame
                                 f"{out}/instructions")
 
 
+def daily_increments(feeds: Feeds) -> list[DataFrame]:
+    """The feeds' events by the UTC day on which they landed (instructions) or arrived (responses).
+
+    The filters are plain ranges of the stored times, so files outside them are
+    skipped. Only the distinct days reach the driver.
+    """
+    timed = ((feeds.instructions, "landed_ts"), (feeds.receipts, "response_ts"), (feeds.status_reports, "response_ts"))
+    days = reduce(DataFrame.union, [rows.select(utc_date(time).alias("day")) for rows, time in timed]).distinct()
+    increments = []
+    for (day,) in days.where("day IS NOT NULL").orderBy("day").collect():
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        increments.append(book.feed_events(*[rows.where((F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end)))
+                                             for rows, time in timed]))
+    return increments
+
+
 def upsert_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feeds into a settlement ledger one landing day at a time.
 
-    Each increment holds the rows that landed (instructions) or arrived
-    (responses) on one UTC day; the ledger after the last increment is returned.
+    A merge reads and rewrites only the slices of the ledger that its rows belong to.
     """
-    out = work_dir(spark, "upsert_settlement_ledger")
-    feeds = load_feeds(spark, folder)
-    book = ledger.Ledger(spark, f"{out}/ledger")
-    for increment in ledger.daily_increments(feeds):
-        book.merge(increment)
-    return book.current()
+    ledger = book.SettlementBook(spark, f"{work_dir(spark, 'upsert_settlement_ledger')}/ledger")
+    for number, increment in enumerate(daily_increments(load_feeds(spark, folder))):
+        ledger.merge(increment, number)
+    return book.ledger_rows(ledger.current())

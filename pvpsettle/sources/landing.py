@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import is_complete, missing_fields
 from ..operators.quality import response_messages
 from ..operators.trades import earliest_copy
-from ..sources.schemas import TRADE_FIELDS
+from .feeds import TEXT_OPTIONS
+from .schemas import INSTRUCTIONS, TRADE_FIELDS
 
 LEG_NUMBERS = (0, 1)
 
@@ -82,3 +83,33 @@ def land_responses(spark: SparkSession, receipts: DataFrame, status_reports: Dat
     good = msgs.where(usable_response()).distinct()
     append_new(spark, good, table, ["feed", "message_id"])
     return spark.read.parquet(table)
+
+
+LANDED, MALFORMED = "LANDED", "MALFORMED"
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """``status``, the fields of ``schema``, and ``line``, for each row of text in ``value``.
+
+    A line that is no whole JSON object, or has a field of the wrong type, is MALFORMED:
+    all its fields are null, even those that could be read, and ``line`` holds it
+    unchanged. Missing fields are null and don't damage a line.
+    """
+    damaged = StructType([*schema.fields, StructField("damaged", StringType())])
+    message = F.from_json("value", damaged, {**TEXT_OPTIONS["json"], "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged"})
+    # The parser stops at the end of the first object, so what follows it is looked for here.
+    intact = F.col("message").isNotNull() & F.col("message.damaged").isNull() & F.col("value").rlike(r"^\s*\{(?s:.*)\}\s*$")
+    return (lines.select("value", message.alias("message"))
+            .select(F.when(intact, LANDED).otherwise(MALFORMED).alias("status"),
+                    *[F.when(intact, F.col(f"message.{name}")).alias(name) for name in schema.names],
+                    F.when(~intact, F.col("value")).alias("line")))
+
+
+def land_json_instructions(spark: SparkSession, path: str, table: str, quarantine: str) -> DataFrame:
+    """Land instructions that arrive as lines of JSON; return every line as it was landed or quarantined."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = parse_json_lines(lines, INSTRUCTIONS)
+    parsed.where(F.col("status") == LANDED).select(*INSTRUCTIONS.names).write.mode("append").parquet(table)
+    parsed.where(F.col("status") == MALFORMED).select("line").write.mode("append").parquet(quarantine)
+    landed = spark.read.schema(INSTRUCTIONS).parquet(table).select(F.lit(LANDED).alias("status"), "*", F.lit(None).cast("string").alias("line"))
+    return landed.unionByName(spark.read.parquet(quarantine).select(F.lit(MALFORMED).alias("status"), "line"), allowMissingColumns=True)

@@ -4,29 +4,36 @@ The feeds in ``folder`` are staged as time-ordered slices (see ``replay``) and
 read as file streams, one slice per trigger, with ``availableNow`` so a job
 ends once the history is consumed. Against live feeds the same queries run
 with a processing-time trigger. Every query checkpoints under the session's
-checkpoint folder and writes through the exactly-once file sink.
+checkpoint folder.
+
+The settlement merges each micro-batch into a :class:`~.book.SettlementBook` and then
+publishes what is new in it: requests as trades open and are reserved, completions,
+notifications. Each micro-batch has its own folder in every table, which a repeated
+micro-batch replaces, so nothing is published twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import fx_trade_legs, is_complete, millis_between
-from ..operators import demand, metrics, trades
+from ..operators import barriers, demand, metrics, trades
+from ..operators.intake import admit
 from ..operators.quality import response_messages
 from ..plans import reports, settlement as batch_settlement
-from ..plans.landing import LANDED_RESPONSES_SQL
+from ..plans.landing import LANDED_RESPONSES_SQL, LEDGER_SQL
 from ..plans.settlement_sql import SETTLEMENT_STAGES
 from ..session import stream_partitions, work_dir
 from ..sources import landing
 from ..sources.feeds import read_table
 from ..sources.schemas import TABLES
 from . import replay
-from .settlement import decode_events, settlement_events
-from .views import completions, notifications, outcomes, payment_barrier, reservation_barrier, trace
+from .book import PAYMENT, RESERVATION, SettlementBook, feed_events, ledger_rows
 
 # Reference SQL: each streaming job ends in the same rows as its batch form.
 STREAMED_COMPLETIONS_SQL = batch_settlement.COMPLETED_SETTLEMENTS_SQL
@@ -49,12 +56,41 @@ SELECT settlement_id, ready_ts, CASE WHEN completed_ts IS NULL THEN 'TIMEOUT' EL
 FROM outcomes WHERE ready_ts IS NOT NULL
 """
 
+STREAMED_LEDGER_SQL = LEDGER_SQL
+
+STREAMED_MATCHES_SQL = f"""
+SELECT 'reservation' AS stage, * FROM ({batch_settlement.RESERVATION_MATCHES_SQL})
+UNION ALL
+SELECT 'payment', * FROM ({batch_settlement.PAYMENT_MATCHES_SQL})
+"""
+
+# The n-th row waits for the greatest of all earlier rows' times less their number of seconds.
+ADMITTED_SQL = """
+WITH numbered AS (SELECT instruction_id, landed_ts, row_number() OVER (ORDER BY landed_ts, instruction_id) AS n FROM fx_instructions),
+admitted AS (
+  SELECT instruction_id, landed_ts, to_seconds(n) + max(landed_ts - to_seconds(n)) OVER (ORDER BY n) AS admitted_ts FROM numbered
+)
+SELECT *, (epoch_us(admitted_ts) - epoch_us(landed_ts)) // 1000 AS wait_ms FROM admitted
+"""
+
+STREAMED_REQUESTS_SQL = SETTLEMENT_STAGES + """
+SELECT 'camt.050' AS msg_type, settlement_id, leg_no, currency, amount, delivery_bic, NULL::VARCHAR AS receiving_bic,
+       outcomes.start_ts AS request_ts
+FROM legs JOIN outcomes USING (settlement_id)
+UNION ALL
+SELECT 'pacs.009', settlement_id, leg_no, currency, amount, delivery_bic, receiving_bic, outcomes.ready_ts
+FROM legs JOIN outcomes USING (settlement_id) WHERE ready_ts IS NOT NULL
+"""
+
 FEEDS = ("fx_instructions", "reservation_receipts", "payment_status_reports")
-REPLAY_SLICES = 8
+# How much later than others a completion may be stored and still enter its window.
+LATEST_COMPLETION = "1 day"
 
+# What a table holds of the settlements of one micro-batch.
+Publish = Callable[[DataFrame], DataFrame]
 
-def stage_feeds(spark: SparkSession, folder: str, out: str, slices: int = REPLAY_SLICES,
-                feeds=FEEDS, heartbeat: bool = True) -> dict[str, str]:
+
+def stage_feeds(spark: SparkSession, folder: str, out: str, feeds=FEEDS) -> dict[str, str]:
     """Stage each feed for replay under ``out/replay``; return its stream path.
 
     The feeds are staged concurrently: each is a short chain of small jobs,
@@ -62,9 +98,7 @@ def stage_feeds(spark: SparkSession, folder: str, out: str, slices: int = REPLAY
     """
     def stage(kind: str) -> tuple[str, str]:
         path = f"{out}/replay/{kind}"
-        replay.stage_replay(read_table(spark, folder, kind), replay.FEED_TIME[kind], path, slices)
-        if heartbeat:
-            replay.close_replay(spark, kind, path, TABLES[kind])
+        replay.stage_replay(read_table(spark, folder, kind), replay.FEED_TIME[kind], path)
         return kind, f"{path}/slice-*"
 
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
@@ -78,157 +112,167 @@ def stream_of(spark: SparkSession, path: str, kind: str, max_files: int = 1) ->
     return reader.parquet(path)
 
 
-def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, max_files: int = 1,
-                     trigger: dict | None = None):
-    """Start the settlement stream; events go to ``out/events``."""
-    with stream_partitions(spark):
-        events = settlement_events(
-            stream_of(spark, paths["fx_instructions"], "fx_instructions", max_files),
-            stream_of(spark, paths["reservation_receipts"], "reservation_receipts", max_files),
-            stream_of(spark, paths["payment_status_reports"], "payment_status_reports", max_files))
-        return (decode_events(events).writeStream.format("parquet")
-                .option("checkpointLocation", f"{out}/checkpoints/settlement")
-                .outputMode("append")
-                .trigger(**(trigger or {"availableNow": True}))
-                .start(f"{out}/events"))
-
-
-def run_settlement(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame]:
-    """Replay the three feeds through the settlement stream; return the event table."""
+# Settlements that are new to a stage, and what is published of them.
+OPENED, READY, DONE = "opened_in", "ready_in", "completed_in"
+TABLES_OF_RUN: dict[str, tuple[str, Publish]] = {
+    "reservation_requests": (OPENED, trades.reservation_requests),
+    "payment_requests": (READY, trades.payment_instructions),
+    "completions": (DONE, barriers.completed),
+    "notifications": (DONE, batch_settlement.notifications),
+    "audit": (DONE, batch_settlement.trace_messages),
+}
+
+
+def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, tables: tuple[str, ...],
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Settle the feeds as they arrive: the book is ``out/book``, and each of ``tables`` is ``out/{name}``."""
+    book = SettlementBook(spark, f"{out}/book")
+    events = feed_events(*[stream_of(spark, paths[kind], kind) for kind in FEEDS])
+
+    def merge(batch: DataFrame, number: int) -> None:
+        rows = book.merge(batch, number)
+
+        def publish(name: str) -> None:
+            reached, build = TABLES_OF_RUN[name]
+            build(rows.where(F.col(reached) == number)).write.mode("overwrite").parquet(f"{out}/{name}/merge={number}")
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(publish, tables))
+
+    return (events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/checkpoints/settlement")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_settlement(spark: SparkSession, folder: str, job: str, *tables: str) -> str:
+    """Replay the three feeds through the settlement; return the folder with the book and ``tables``."""
     out = work_dir(spark, job)
-    paths = stage_feeds(spark, folder, out)
-    start_settlement(spark, paths, out).awaitTermination()
-    return out, spark.read.parquet(f"{out}/events")
+    start_settlement(spark, stage_feeds(spark, folder, out), out, tables).awaitTermination()
+    return out
+
+
+def published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/{name}").drop("merge")
+
+
+def book_of(spark: SparkSession, out: str) -> DataFrame:
+    """Every settlement, as the last micro-batch left it."""
+    return SettlementBook(spark, f"{out}/book").current()
 
 
 def settle_trades_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed settlements of the streaming run, one row each."""
-    _, events = run_settlement(spark, folder, "settle_trades_stream")
-    return completions(events)
+    """Completed settlements of the streaming run, one row each; payment requests have a table of their own."""
+    return published(spark, run_settlement(spark, folder, "settle_trades_stream", "payment_requests", "completions"), "completions")
+
+
+def stream_outbound_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that external systems read: reserve when a trade opens, pay once all its legs are reserved.
+
+    Both tables fill while the settlement runs. A request is published in the micro-batch
+    in which its settlement first gets that far, and never again.
+    """
+    out = run_settlement(spark, folder, "stream_outbound_requests", "reservation_requests", "payment_requests")
+    columns = ["settlement_id", "leg_no", "currency", "amount", "delivery_bic", "receiving_bic", "request_ts"]
+    reserve = published(spark, out, "reservation_requests").withColumn("receiving_bic", F.lit(None).cast("string"))
+    return (reserve.select(F.lit("camt.050").alias("msg_type"), *columns)
+            .unionByName(published(spark, out, "payment_requests").select(F.lit("pacs.009").alias("msg_type"), *columns)))
+
+
+def stream_upsert_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement ledger, kept current while the settlement streams."""
+    return ledger_rows(book_of(spark, run_settlement(spark, folder, "stream_upsert_settlement_ledger")))
 
 
 def stream_reservation_barrier(spark: SparkSession, folder: str) -> DataFrame:
     """Barrier 1 decisions of the streaming run: RELEASED or TIMEOUT per settlement."""
-    _, events = run_settlement(spark, folder, "stream_reservation_barrier")
-    return reservation_barrier(events)
+    return (book_of(spark, run_settlement(spark, folder, "stream_reservation_barrier"))
+            .select("settlement_id", "start_ts", F.when(F.col("ready_ts").isNull(), "TIMEOUT").otherwise("RELEASED").alias("outcome"),
+                    F.col("ready_ts").alias("released_ts")))
 
 
 def stream_payment_barrier(spark: SparkSession, folder: str) -> DataFrame:
     """Barrier 2 decisions of the streaming run for settlements released at barrier 1."""
-    _, events = run_settlement(spark, folder, "stream_payment_barrier")
-    return payment_barrier(events)
-
+    return (book_of(spark, run_settlement(spark, folder, "stream_payment_barrier")).where("ready_ts IS NOT NULL")
+            .select("settlement_id", "ready_ts", F.when(F.col("completed_ts").isNull(), "TIMEOUT").otherwise("RELEASED").alias("outcome"),
+                    F.col("completed_ts").alias("released_ts")))
 
-def stream_settlement_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Final outcome of every settlement, kept in a table keyed by settlement id."""
-    out, events = run_settlement(spark, folder, "stream_settlement_outcomes")
-    follow = (outcomes(spark.readStream.schema(events.schema).parquet(f"{out}/events"))
-              .writeStream.foreachBatch(_upsert_into(f"{out}/outcomes", ["settlement_id"]))
-              .option("checkpointLocation", f"{out}/checkpoints/outcomes")
-              .trigger(availableNow=True).start())
-    follow.awaitTermination()
-    return _latest_version(spark, f"{out}/outcomes")
 
+def stream_match_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leg's reservation and payment request with its answer: accepted, refused or timed out.
 
-def _upsert_into(path: str, keys: list[str]):
-    """foreachBatch writer that merges a batch into a versioned table by ``keys``.
-
-    Batch ``b`` writes version ``b`` from version ``b - 1`` and the batch, so a
-    retried batch rewrites the same version with the same content.
+    The book answers every request after each micro-batch; an answer is final once
+    the feeds have passed the request's deadline.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = batch
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{path}/version={batch_id - 1}")
-            merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
-    return write
-
-
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.parquet(path)
-    latest = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    settled = book_of(spark, run_settlement(spark, folder, "stream_match_responses"))
+    legs = [barriers.leg_outcomes(settled, feed, request).select(F.lit(feed).alias("stage"), "*")
+            for feed, request in ((RESERVATION, "start_ts"), (PAYMENT, "ready_ts"))]
+    return legs[0].unionByName(legs[1])
 
 
-def _follow(spark: SparkSession, out: str, name: str, events: DataFrame, build) -> DataFrame:
-    """Run a second streaming query over the event table; return what it wrote."""
-    stream = spark.readStream.schema(events.schema).parquet(f"{out}/events")
-    with stream_partitions(spark):
-        query = (build(stream).writeStream.format("parquet")
-                 .option("checkpointLocation", f"{out}/checkpoints/{name}")
-                 .trigger(availableNow=True).start(f"{out}/{name}"))
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/{name}")
+def stream_settlement_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every settlement, kept in a table that each micro-batch updates."""
+    return (book_of(spark, run_settlement(spark, folder, "stream_settlement_outcomes"))
+            .select("settlement_id", "outcome", "ready_ts", "completed_ts"))
 
 
 def stream_status_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """fxtr.017 notifications appended to an outbound table as trades complete."""
-    out, events = run_settlement(spark, folder, "stream_status_notifications")
-    return _follow(spark, out, "notifications", events, notifications)
+    return published(spark, run_settlement(spark, folder, "stream_status_notifications", "notifications"), "notifications")
 
 
 def traced_settlement_run(spark: SparkSession, folder: str) -> DataFrame:
     """The traced run: audit trail and notifications of every completed trade."""
-    out, events = run_settlement(spark, folder, "traced_settlement_run")
-    _follow(spark, out, "notifications", events, notifications)
-    return _follow(spark, out, "audit", events, trace)
+    return published(spark, run_settlement(spark, folder, "traced_settlement_run", "notifications", "audit"), "audit")
 
 
-def settlement_metrics_run(spark: SparkSession, folder: str,
-                           seconds: int = metrics.WINDOW_SECONDS) -> DataFrame:
+def settlement_metrics_run(spark: SparkSession, folder: str, seconds: int = metrics.WINDOW_SECONDS) -> DataFrame:
     """Latency and throughput per 3-second window, each window appended once, final.
 
-    Completions can be emitted late (an instruction landing late completes
-    on arrival), so windows wait for the event-time horizon before closing.
+    A second query reads the completions while the settlement writes them. Windows
+    close a day behind the latest completion, as an instruction can land long after it
+    was received; a completion stored later still is in no window, but in the
+    completions. When the feeds end, a last row moves time on and closes all windows.
     """
-    out, events = run_settlement(spark, folder, "settlement_metrics_run")
-
-    def windows(stream: DataFrame) -> DataFrame:
-        done = F.col("outcome") == "RELEASED"
-        latency = F.when(done & (F.col("stage") == "payment"),
-                         millis_between("start_ts", "completed_ts"))
-        # Heartbeat-free table: event time is the completion time of decided rows.
-        timed = (stream.withColumn("latency_ms", latency)
-                 .withColumn("t", F.coalesce("completed_ts", "event_ts"))
-                 .withWatermark("t", "1 hour"))
-        agg = (timed.groupBy(F.window("t", f"{seconds} seconds"))
-               .agg(F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-                    F.sum("latency_ms").cast("bigint").alias("sum_ms"),
-                    F.count("latency_ms").alias("n")))
-        return agg.select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), "min_ms", "max_ms", "sum_ms", "n")
-
-    table = _follow(spark, out, "metrics", events, windows)
-    return (table.where(F.col("n") > 0)
-            .withColumn("avg_ms", F.col("sum_ms") / F.col("n"))
-            .withColumn("per_sec", F.col("n") / F.lit(float(seconds))))
-
-
-def resume_settlement_stream(spark: SparkSession, folder: str, stop_after_batches: int = 3) -> DataFrame:
+    out = work_dir(spark, "settlement_metrics_run")
+    completions = f"{out}/completions"
+    paths = stage_feeds(spark, folder, out)
+    empty = SettlementBook(spark, f"{out}/book").nothing(feed_events(*[read_table(spark, folder, kind) for kind in FEEDS]))
+    barriers.completed(empty).write.parquet(f"{completions}/merge=-1")
+    done = spark.readStream.schema(barriers.completed(empty).schema).parquet(completions).withWatermark("completed_ts", LATEST_COMPLETION)
+    with stream_partitions(spark):
+        windows = (metrics.window_metrics(done, seconds).writeStream.format("parquet")
+                   .option("checkpointLocation", f"{out}/checkpoints/metrics").trigger(processingTime="1 second").start(f"{out}/metrics"))
+    try:
+        start_settlement(spark, paths, out, ("completions",)).awaitTermination()
+        last = F.timestamp_seconds(F.lit(2**33)).alias("completed_ts")
+        (spark.range(1).select(last).write.parquet(f"{completions}/merge={2**31 - 1}"))
+        windows.processAllAvailable()
+    finally:
+        windows.stop()
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def resume_settlement_stream(spark: SparkSession, folder: str, stop_after_batches: int = 2) -> DataFrame:
     """Stop the settlement stream part way, restart it from its checkpoint, and finish.
 
-    The first run processes ``stop_after_batches`` micro-batches and is
-    stopped; the second resumes from the same checkpoint and output. The file
-    sink commits each batch once, so the union of both runs holds every
-    completion exactly once.
+    The first run is stopped after ``stop_after_batches`` micro-batches, perhaps amid the
+    next one; the second resumes from the same checkpoint, book and tables.
     """
     out = work_dir(spark, "resume_settlement_stream")
     paths = stage_feeds(spark, folder, out)
-    first = start_settlement(spark, paths, out, trigger={"processingTime": "0 seconds"})
+    first = start_settlement(spark, paths, out, ("completions",), trigger={"processingTime": "0 seconds"})
     try:
-        while True:
-            progress = first.lastProgress
-            if progress is not None and progress["batchId"] >= stop_after_batches - 1:
-                break
-            if not first.isActive:
-                break
-            first.awaitTermination(0.5)
+        while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < stop_after_batches - 1):
+            first.awaitTermination(0.2)
     finally:
         first.stop()
-    start_settlement(spark, paths, out).awaitTermination()
-    return completions(spark.read.parquet(f"{out}/events"))
+    start_settlement(spark, paths, out, ("completions",)).awaitTermination()
+    return published(spark, out, "completions")
+
+
+def _latest_version(spark: SparkSession, path: str) -> DataFrame:
+    versions = spark.read.parquet(path)
+    latest = versions.select(F.max("version")).scalar()
+    return versions.where(F.col("version") == latest).drop("version")
 
 
 def throttled_instruction_stream(spark: SparkSession, folder: str, max_files: int = 2) -> DataFrame:
@@ -237,7 +281,7 @@ def throttled_instruction_stream(spark: SparkSession, folder: str, max_files: in
     The cap paces intake only: every stored row arrives exactly once.
     """
     out = work_dir(spark, "throttled_instruction_stream")
-    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",), heartbeat=False)
+    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",))
     (stream_of(spark, paths["fx_instructions"], "fx_instructions", max_files)
      .writeStream.format("parquet")
      .option("checkpointLocation", f"{out}/checkpoints/intake")
@@ -245,6 +289,30 @@ def throttled_instruction_stream(spark: SparkSession, folder: str, max_files: in
     return spark.read.schema(TABLES["fx_instructions"]).parquet(f"{out}/intake")
 
 
+def rate_limited_intake(spark: SparkSession, folder: str, rate: float = 1) -> DataFrame:
+    """Admit instructions at ``rate`` rows a second, whatever the files hold, and show how long each one waits.
+
+    A micro-batch goes on from the last admission of those before it, so how the
+    input is cut changes nothing.
+    """
+    out = work_dir(spark, "rate_limited_intake")
+    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",))
+    columns = ["instruction_id", "landed_ts"]
+
+    def write(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        last = None
+        if number > 0:
+            last = (session.read.parquet(f"{out}/admitted").where(F.col("merge") < number)
+                    .agg(F.max(F.unix_micros("admitted_ts"))).first()[0])
+        admitted = admit(batch.select(*columns), work_dir(session, "rate_limited_intake-order"), rate, last)
+        admitted.write.mode("overwrite").parquet(f"{out}/admitted/merge={number}")
+
+    (stream_of(spark, paths["fx_instructions"], "fx_instructions").writeStream.foreachBatch(write)
+     .option("checkpointLocation", f"{out}/checkpoints/intake").trigger(availableNow=True).start()).awaitTermination()
+    return published(spark, out, "admitted")
+
+
 def stream_liquidity_demand(spark: SparkSession, folder: str,
                             redelivery_window: str = "1 hour") -> DataFrame:
     """Running liquidity demand per currency and paying agent as instructions stream in.
@@ -254,7 +322,7 @@ def stream_liquidity_demand(spark: SparkSession, folder: str,
     Each micro-batch's totals are merged into a versioned demand table.
     """
     out = work_dir(spark, "stream_liquidity_demand")
-    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",), heartbeat=False)
+    paths = stage_feeds(spark, folder, out, feeds=("fx_instructions",))
     legs = (stream_of(spark, paths["fx_instructions"], "fx_instructions")
             .where(is_complete())
             .withWatermark("landed_ts", redelivery_window)
@@ -288,8 +356,7 @@ def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:
     message redelivered any time later, or a retried batch, lands nothing new.
     """
     out = work_dir(spark, "stream_response_landing")
-    paths = stage_feeds(spark, folder, out,
-                        feeds=("reservation_receipts", "payment_status_reports"), heartbeat=False)
+    paths = stage_feeds(spark, folder, out, feeds=("reservation_receipts", "payment_status_reports"))
     msgs = response_messages(stream_of(spark, paths["reservation_receipts"], "reservation_receipts"),
                              stream_of(spark, paths["payment_status_reports"],
                                        "payment_status_reports"))
@@ -307,17 +374,15 @@ def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/responses")
 
 
-def window_metrics_processing_time(spark: SparkSession, folder: str,
-                                   seconds: int = metrics.WINDOW_SECONDS) -> DataFrame:
+def window_metrics_processing_time(spark: SparkSession, folder: str, seconds: int = metrics.WINDOW_SECONDS) -> DataFrame:
     """Wall-clock latency and throughput per window of processing time.
 
-    Each completion's latency runs from its start to the moment the settlement
-    stream stored it, and it is counted in the window of that moment: the
-    measure of how fast the running system settles, not of the data's own times.
+    Each completion's latency runs from its start to the moment the settlement stored
+    it, and it is counted in the window of that moment: the measure of how fast the
+    running system settles, not of the data's own times.
     """
-    _, events = run_settlement(spark, folder, "window_metrics_processing_time")
+    out = run_settlement(spark, folder, "window_metrics_processing_time", "completions")
     stored = F.col("_metadata.file_modification_time")
-    done = (events.where((F.col("stage") == "payment") & (F.col("outcome") == "RELEASED"))
-            .select("*", stored.alias("stored_ts"))
+    done = (spark.read.parquet(f"{out}/completions").select("*", stored.alias("stored_ts"))
             .withColumn("latency_ms", millis_between("start_ts", F.col("stored_ts"))))
     return metrics.window_metrics(done, seconds, F.col("stored_ts"))

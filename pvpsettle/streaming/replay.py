@@ -3,29 +3,16 @@
 A file stream takes files oldest first. ``stage_replay`` writes a table as a
 sequence of time slices, written one after another, so a stream reading one
 slice per trigger sees the rows in arrival order.
-
-An idle or finished feed holds event time back, and with it every deadline
-and state expiry. ``close_replay`` appends a heartbeat row to a staged feed:
-a row whose key is null and whose event time lies beyond every real row. The
-settlement stream reads heartbeats as the passage of time and nothing else.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Far enough ahead to close every deadline and expiry of a replayed history.
-END_OF_REPLAY = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-
-# Key column of each feed; null only on heartbeat rows.
-FEED_KEYS = {
-    "fx_instructions": "instruction_id",
-    "reservation_receipts": "settlement_id",
-    "payment_status_reports": "settlement_id",
-}
+# A feed is replayed in slices of about this many rows, and in at least a few.
+SLICE_ROWS = 1_000_000
+FEWEST_SLICES = 4
 
 # Event-time column of each feed: the order rows arrive in.
 FEED_TIME = {
@@ -35,15 +22,18 @@ FEED_TIME = {
 }
 
 
-def stage_replay(df: DataFrame, time_col: str, path: str, slices: int) -> list[str]:
+def stage_replay(df: DataFrame, time_col: str, path: str, slices: int | None = None) -> list[str]:
     """Write ``df`` under ``path`` as up to ``slices`` files in ``time_col`` order.
 
+    Without ``slices``, their number follows from the number of rows.
+
     One job range-partitions and sorts the table by ``time_col``; the file of
     each range is then copied to its own slice folder, oldest range first, so
     the slices' modification times follow the data's order. Only file names
     reach the driver.
     """
     spark = df.sparkSession
+    slices = slices or max(FEWEST_SLICES, df.count() // SLICE_ROWS)
     ordered = f"{path}/ranges"
     (df.repartitionByRange(slices, F.col(time_col))
        .sortWithinPartitions(time_col)
@@ -55,13 +45,3 @@ def stage_replay(df: DataFrame, time_col: str, path: str, slices: int) -> list[s
         spark.read.schema(df.schema).parquet(name).write.parquet(target)
         written.append(target)
     return written
-
-
-def close_replay(spark: SparkSession, kind: str, path: str, schema) -> str:
-    """Append the heartbeat that ends a staged replay of feed ``kind``."""
-    time_col = FEED_TIME[kind]
-    row = {f.name: None for f in schema.fields}
-    row[time_col] = END_OF_REPLAY
-    target = f"{path}/slice-end"
-    spark.createDataFrame([row], schema).coalesce(1).write.parquet(target)
-    return target

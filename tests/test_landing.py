@@ -1,13 +1,10 @@
-"""Landing and the ledger are idempotent: repeating an input changes nothing."""
+"""Landing is idempotent, and loses no line however damaged."""
 
 import uuid
 
 from pyspark.sql import functions as F
 
-from pvpsettle.operators import ledger
-from pvpsettle.plans.common import Feeds, load_feeds
-
-from .builders import instruction, instructions, receipt, receipts, report, reports
+from pvpsettle.plans.common import load_feeds
 from pvpsettle.session import checkpoint_root
 from pvpsettle.sources import landing
 
@@ -51,30 +48,20 @@ def test_keyless_landing_gives_every_message_its_own_id(spark, odd):
     assert again.join(landed, "settlement_id").count() == n
 
 
-def test_ledger_remerge_and_split_do_not_matter(spark, sf0001):
-    feeds = load_feeds(spark, sf0001)
-    increments = ledger.daily_increments(feeds)
-    book = ledger.Ledger(spark, f"{_scratch(spark)}/ledger")
-    for inc in increments:
-        book.merge(inc)
-    final = sorted(map(tuple, book.current().collect()))
-    book.merge(increments[-1])
-    assert sorted(map(tuple, book.current().collect())) == final
-    whole = ledger.Ledger(spark, f"{_scratch(spark)}/ledger")
-    whole.merge(ledger.Increment(feeds.instructions, feeds.receipts, feeds.status_reports,
-                                 feeds.instructions, feeds.receipts, feeds.status_reports))
-    assert sorted(map(tuple, whole.current().collect())) == final
-    states = {r.state for r in book.current().collect()}
-    assert states <= {ledger.OPEN, ledger.RESERVED, ledger.COMPLETED}
+# Made-up lines, damaged in different ways.
+WHOLE = '{"instruction_id":"A","buy_amount":1234567890123456.78,"received_ts":"2026-03-02T10:00:00.123456Z","trade_ref":" \\"é\\n {} "}'
+DAMAGED = ["", "  ", "{", "no json", WHOLE[:-1], f"{WHOLE} {{", f"{WHOLE}x", '{"instruction_id":"B","buy_amount":"much"}', "[1]", "null"]
 
 
-def test_instruction_landing_days_late_completes_its_settlement(spark):
-    day = 24 * 3600 * 1000
-    feeds = Feeds(instructions(spark, [instruction("A", landed_ms=3 * day)]),
-                  receipts(spark, [receipt(1, "A", 0, 500), receipt(2, "A", 1, 500)]),
-                  reports(spark, [report(1, "A", 0, 900), report(2, "A", 1, 900)]))
-    book = ledger.Ledger(spark, f"{_scratch(spark)}/ledger")
-    for increment in ledger.daily_increments(feeds):
-        book.merge(increment)
-    (row,) = book.current().collect()
-    assert row.state == ledger.COMPLETED
+def test_every_json_line_lands_or_is_kept_unchanged(spark):
+    out = _scratch(spark)
+    lines = [WHOLE, WHOLE, '{"trade_ref":""}', "{}", *DAMAGED]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{out}/in")
+    rows = landing.land_json_instructions(spark, f"{out}/in", f"{out}/t", f"{out}/q").collect()
+    landed = [row for row in rows if row.status == landing.LANDED]
+    assert sorted(row.line for row in rows if row.status == landing.MALFORMED) == sorted(DAMAGED)
+    assert sorted(row.trade_ref or "-" for row in landed) == sorted([' "é\n {} '] * 2 + ["-", "-"])
+    assert {row.trade_ref for row in landed if row.instruction_id is None} == {"", None}
+    assert all(row[1:-1] == (None,) * 12 and row.line is not None for row in rows if row.status == landing.MALFORMED)
+    (whole, again) = [row for row in landed if row.instruction_id]
+    assert whole == again and str(whole.buy_amount) == "1234567890123456.78" and whole.received_ts.microsecond == 123456

@@ -66,6 +66,10 @@ BATCH = [
 
 STREAMING = [
     (streams.settle_trades_stream, streams.STREAMED_COMPLETIONS_SQL),
+    (streams.stream_outbound_requests, streams.STREAMED_REQUESTS_SQL),
+    (streams.stream_upsert_settlement_ledger, streams.STREAMED_LEDGER_SQL),
+    (streams.stream_match_responses, streams.STREAMED_MATCHES_SQL),
+    (streams.rate_limited_intake, streams.ADMITTED_SQL),
     (streams.stream_reservation_barrier, streams.STREAMED_RESERVATION_BARRIER_SQL),
     (streams.stream_payment_barrier, streams.STREAMED_PAYMENT_BARRIER_SQL),
     (streams.stream_settlement_outcomes, streams.STREAMED_OUTCOMES_SQL),
