@@ -166,6 +166,6 @@ def take_mix(docs: DataFrame, folder: str, weigh: Callable, seed: int = 1) -> Da
     Rows that repeat a doc_id are one document here, taken as often as the first of them.
     """
     copies = (mix_sources(docs, folder, weigh, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-              .where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1), "copies").alias("copy_numbers")))
+              .where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy")))
     taken = docs.alias("docs").join(copies.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.mixed_id")))
-    return taken.select("docs.*", F.explode("mix.copy_numbers").alias("copy_number")).drop("copy_number")
+    return taken.select("docs.*")

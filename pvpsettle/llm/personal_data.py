@@ -102,7 +102,7 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
                 else:
                     rejected = run.end()
     spans["ip"] = [x.span() for x in ADDRESS.finditer(text)
-                   if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in x[0].split("."))]
+                   if all(len(bare := part.lstrip("0")) <= 3 and int(bare or 0) <= 255 for part in x[0].split("."))]
     spans["card"] = [x.span() for x in CARD.finditer(text)
                      if x.end() - x.start() <= 37 and 16 <= len(d := only_digits(x[0])) <= 19 and luhn(d)]
     spans["phone"] = [x.span() for x in PHONE.finditer(text) if 8 <= len(only_digits(x[0])) <= 15]

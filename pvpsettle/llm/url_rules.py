@@ -58,6 +58,7 @@ class Rules:
         self.ends = np.frombuffer(data, "<u8", count + 1, at + 8 * count)
         self.verdicts = np.frombuffer(data, np.uint8, count, at + 16 * count + 8)
         self.texts = data[at + 17 * count + 8 :]
+        self.longest = int(np.diff(self.ends).max(initial=0))
 
     def find(self, names: list[str]) -> list[int]:
         """Each name's position among the rules, -1 for names that are no rule."""
@@ -73,8 +74,10 @@ class Rules:
 
     def names(self, host: str, path: str) -> list[str]:
         """All rules that would fit, the longest first."""
-        labels = host.split(".")
-        hosts = [".".join(labels[i:]) for i in range(len(labels))]
+        hosts, at = [], len(host) + 1
+        # No rule fits a longer part of the host than the longest rule.
+        while at > 0 and len(host) - (at := host.rfind(".", 0, at - 1) + 1) <= self.longest:
+            hosts.append(host[at:])
         return sorted({h + path[:n] for h in hosts for n in self.path_lengths if n <= len(path)},
                       key=lambda name: (-len(name), name))
 

@@ -329,3 +329,26 @@ def test_empty_tables(spark):
                    contamination.find_leaks(docs, items), balanced_mix.mix_sources(docs, new(), source_weight),
                    token_records.read_records(spark, target), importance_sampling.resample(docs, labels, new())):
         assert result.count() == 0
+
+
+def test_very_long_numbers_and_hosts(tmp_path):
+    zeros = "0" * 5_000
+    assert personal_data.find_spans(f"at {zeros}1.2.{zeros}.255 and {zeros}256.1.1.1")["ip"] == [(3, 3 + 5_001 + 3 + 5_000 + 4)]
+    url_rules.write_rules(URL_RULES, rules := f"file://{tmp_path}/rules.bin")
+    known = url_rules.Rules(rules)
+    assert known.names("a." * 50_000 + "net", "/es/x")[-1] == "net/" and len(known.names("a." * 50_000 + "net", "/es/x")) < 100
+    assert known.names("com", "/") == ["com/"] and known.names("", "/") == ["/"]
+
+
+def test_mix_keeps_a_column_called_copy_number(spark, texts):
+    docs = documents(spark, texts).withColumn("copy_number", F.lit("kept")).withColumn("copy", F.lit("too"))
+    taken = balanced_mix.take_mix(docs, work_dir(spark, "test"), source_weight)
+    assert taken.columns == docs.columns and {(row.copy_number, row["copy"]) for row in taken.collect()} == {("kept", "too")}
+
+
+def test_a_full_word_store_changes_no_tokens(monkeypatch):
+    monkeypatch.setattr(token_records, "MOST_WORDS", 50)
+    words, whole = token_records.WordTokens(token_records.tokenizer_file(TOKENIZER)), Tokenizer.from_file(token_records.tokenizer_file(TOKENIZER))
+    for seed in range(20):
+        text = prose(seed, 40)
+        assert words.encode_texts([text]) == [words.pack(whole.encode(text, add_special_tokens=False).ids)]
