@@ -13,8 +13,10 @@ one shingle that only one of the sets has. So most documents that meet by chance
 are told apart without their texts, and no similar ones are.
 
 Comparing all documents that meet would take too long in a large group of
-copies. So each document is first compared with the nearest of a few that it
-meets, and after that only documents that no chain of links joins yet.
+copies. So each key names a few of its documents by lot, and each document is
+first compared with the nearest of those it meets. As lots differ from key to key,
+that joins most of a group, however large. After that, only documents that no chain
+of links joins yet are compared.
 """
 
 from __future__ import annotations
@@ -42,6 +44,9 @@ KEYS = fields_of("key long, set_id long")
 # In larger sets nearly every bin is a toss-up, so they get a second sketch with more bins.
 LARGE_SET = 2_000
 LARGE_BINS = 16_384
+# Sets that each key draws by lot, and how many of those it meets each set is first compared with.
+LEADS = 4
+NEAREST = 2
 SETS = "large_sketch binary, n_shingles long, least_shared int, set_id long, digest binary, " + ", ".join(f"{part} long" for part in SKETCH)
 
 
@@ -184,14 +189,14 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
 
 
 def under_mixed_keys(rows: DataFrame, value: str, folder: str) -> DataFrame:
-    """The rows whose key has different values, with the key's ``least`` value and its number of rows, ``met``.
+    """The rows whose key has different values, with the key's number of rows, ``met``.
 
     The keys are stored first, so that one with very many rows is counted in
     parts, and is split over tasks when they are joined back.
     """
     rows = stored(rows, f"{folder}/rows")
     keys = stored(rows.groupBy("key").agg(F.min(value).alias("least"), F.max(value).alias("most"), F.count("*").alias("met"))
-                  .where("least < most").drop("most"), f"{folder}/keys")
+                  .where("least < most").drop("least", "most"), f"{folder}/keys")
     return rows.join(keys, "key")
 
 
@@ -247,13 +252,17 @@ def group_duplicates(docs: DataFrame, folder: str, width: int = 5, percent: int
     copies = known.join(firsts.select("digest", "id"), "digest").where("doc_id != id").select(
         F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
-    shared = stored(under_mixed_keys(index_sets(docs, width, percent), "set_id", f"{folder}/indexed")
-                    .select("key", "set_id", F.col("least").alias("lead")), f"{folder}/shared")
-    near = (shared.where("set_id != lead").select("set_id", "lead").distinct().alias("met")
+    shared = stored(under_mixed_keys(index_sets(docs, width, percent), "set_id", f"{folder}/indexed").select("key", "set_id"),
+                    f"{folder}/shared")
+    drawn = F.array(*(F.min_by("set_id", F.xxhash64("set_id", "key", F.lit(lot))) for lot in range(LEADS)))
+    leads = stored(shared.groupBy("key").agg(F.array_distinct(drawn).alias("leads")), f"{folder}/leads")
+    by_difference = F.row_number().over(Window.partitionBy("b").orderBy("differing", "a"))
+    near = (shared.join(leads, "key").select("set_id", F.explode("leads").alias("lead")).where("set_id != lead").distinct().alias("met")
             .join(firsts.alias("one"), F.col("met.set_id") == F.col("one.set_id"))
             .join(firsts.alias("other"), (F.col("met.lead") == F.col("other.set_id")) & may_be_similar("one", "other", percent))
-            .groupBy(F.col("one.id").alias("b"))
-            .agg(F.min_by("other.id", F.struct(difference("one", "other"), "other.id")).alias("a")))
+            .select(F.col("one.id").alias("b"), F.col("other.id").alias("a"), difference("one", "other").alias("differing"))
+            .withColumn("place", by_difference).where(F.col("place") <= NEAREST)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = compare(near, docs, f"{folder}/first", width, percent)
     joined = connect(links, f"{folder}/joined")
 
