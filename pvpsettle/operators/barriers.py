@@ -93,16 +93,22 @@ def answer_legs(settlements: DataFrame, responses: DataFrame, request_col: str,
             .drop("_answers"))
 
 
+def most_legs(settlements: DataFrame) -> int:
+    """The number of legs of the largest trade."""
+    return settlements.agg(F.max(F.size("legs"))).first()[0] or 0
+
+
 def count_release(settlements: DataFrame, responses: DataFrame, request_col: str,
-                  release_col: str) -> DataFrame:
+                  release_col: str, max_legs: int | None = None) -> DataFrame:
     """Release once a settlement has as many response rows as legs.
 
     Every response row counts, whatever its leg or success. Only as many of the
     earliest rows matter as the largest trade has legs, and Spark keeps just
     those per map task before the shuffle, so a settlement id carrying a huge
-    number of rows never reaches one task whole.
+    number of rows never reaches one task whole. ``max_legs`` spares a run over the
+    settlements to find that number.
     """
-    max_legs = settlements.agg(F.max(F.size("legs"))).first()[0] or 0
+    max_legs = most_legs(settlements) if max_legs is None else max_legs
     first = Window.partitionBy("settlement_id").orderBy("response_ts")
     earliest = (responses.select("settlement_id", "response_ts")
                 .withColumn("_rank", F.row_number().over(first))

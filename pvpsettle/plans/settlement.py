@@ -454,10 +454,11 @@ def reservation_barrier_count_rule(spark: SparkSession, folder: str) -> DataFram
 def payment_barrier_count_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Barrier 2 under the literal rule over the count-rule releases of barrier 1."""
     feeds = load_feeds(spark, folder)
-    state = barriers.count_release(trades.open_settlements(feeds.instructions), feeds.receipts,
-                                   "start_ts", "ready_ts")
+    settlements = trades.open_settlements(feeds.instructions)
+    legs = barriers.most_legs(settlements)
+    state = barriers.count_release(settlements, feeds.receipts, "start_ts", "ready_ts", legs)
     state = barriers.count_release(state.where(F.col("ready_ts").isNotNull()),
-                                   feeds.status_reports, "ready_ts", "completed_ts")
+                                   feeds.status_reports, "ready_ts", "completed_ts", legs)
     return (state.where(F.col("completed_ts").isNotNull())
             .select("settlement_id", "start_ts", "ready_ts", "completed_ts"))
 

@@ -269,7 +269,7 @@ def resume_settlement_stream(spark: SparkSession, folder: str, stop_after_batche
     return published(spark, out, "completions")
 
 
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.parquet(path)
     latest = versions.select(F.max("version")).scalar()
     return versions.where(F.col("version") == latest).drop("version")
@@ -346,7 +346,7 @@ def stream_liquidity_demand(spark: SparkSession, folder: str,
                  .option("checkpointLocation", f"{out}/checkpoints/demand")
                  .trigger(availableNow=True).start())
     query.awaitTermination()
-    return _latest_version(spark, f"{out}/demand")
+    return latest_version(spark, f"{out}/demand")
 
 
 def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from pvpsettle.plans import landing, metrics, quality, reports, routing, settlement
-from pvpsettle.streaming import jobs as streams
+from pvpsettle.plans import landing, metrics, quality, reports, routing, settlement, unwinding
+from pvpsettle.streaming import backlog, jobs as streams
 
 from .oracle import assert_same
 
@@ -28,6 +28,7 @@ BATCH = [
     (settlement.reservation_barrier_count_rule, settlement.RESERVATION_COUNT_RULE_SQL),
     (settlement.payment_barrier_count_rule, settlement.PAYMENT_COUNT_RULE_SQL),
     (settlement.release_linked_trades, settlement.LINKED_TRADES_SQL),
+    (unwinding.unwind_failed_settlements, unwinding.UNWOUND_LEGS_SQL),
     (metrics.latency_stats, metrics.LATENCY_BY_PAIR_SQL),
     (metrics.window_metrics, metrics.WINDOW_METRICS_SQL),
     (metrics.merge_window_stats, metrics.MINUTE_STATS_SQL),
@@ -70,6 +71,7 @@ STREAMING = [
     (streams.stream_upsert_settlement_ledger, streams.STREAMED_LEDGER_SQL),
     (streams.stream_match_responses, streams.STREAMED_MATCHES_SQL),
     (streams.rate_limited_intake, streams.ADMITTED_SQL),
+    (backlog.stream_pending_settlements, backlog.STREAMED_BACKLOG_SQL),
     (streams.stream_reservation_barrier, streams.STREAMED_RESERVATION_BARRIER_SQL),
     (streams.stream_payment_barrier, streams.STREAMED_PAYMENT_BARRIER_SQL),
     (streams.stream_settlement_outcomes, streams.STREAMED_OUTCOMES_SQL),
