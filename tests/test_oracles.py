@@ -3,7 +3,7 @@
 import pytest
 
 from pvpsettle.plans import landing, metrics, quality, reports, routing, settlement, unwinding
-from pvpsettle.streaming import backlog, jobs as streams
+from pvpsettle.streaming import backlog, jobs as streams, late
 
 from .oracle import assert_same
 
@@ -72,6 +72,7 @@ STREAMING = [
     (streams.stream_match_responses, streams.STREAMED_MATCHES_SQL),
     (streams.rate_limited_intake, streams.ADMITTED_SQL),
     (backlog.stream_pending_settlements, backlog.STREAMED_BACKLOG_SQL),
+    (late.recover_late_instructions, late.RECOVERED_SQL),
     (streams.stream_reservation_barrier, streams.STREAMED_RESERVATION_BARRIER_SQL),
     (streams.stream_payment_barrier, streams.STREAMED_PAYMENT_BARRIER_SQL),
     (streams.stream_settlement_outcomes, streams.STREAMED_OUTCOMES_SQL),
