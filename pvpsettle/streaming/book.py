@@ -26,8 +26,10 @@ from ..sources.schemas import INSTRUCTIONS, RECEIPTS, TRADE_FIELDS
 INSTRUCTION, RESERVATION, PAYMENT = "instruction", "reservation", "payment"
 OPEN, RESERVED, COMPLETED = "OPEN", "RESERVED", "COMPLETED"
 SLICE_SECONDS = 6 * 3600
+# Slices that fit the feeds span this part of the first increment's time, but never less than SHORTEST_SLICE.
+SLICES_PER_MERGE = 4
+SHORTEST_SLICE = 10 * 60
 MOST_LEGS = 2
-SETTLEMENT_ROWS = "(PARTITION BY settlement_id)"
 # Longest time from the start of a settlement to an answer that still counts.
 REACH_SECONDS = 2 * barriers.DEADLINE_SECONDS
 
@@ -57,33 +59,34 @@ def state_of() -> Column:
 def settle_events(events: DataFrame, bridge: trades.Bridge = trades.bridge_fx_trade, most_legs: int = MOST_LEGS) -> DataFrame:
     """Both stages over events: the same rows as :func:`barriers.settle` gives for whole feeds.
 
-    All events of a settlement meet in one shuffle; each stage then adds its answers
-    with windows over the same partitioning. Trades have up to ``most_legs`` legs.
+    Each feed is shuffled once, by settlement. Both stages work on a few numbers for each
+    settlement, and what the trade says is joined to them at the end. Trades have up to
+    ``most_legs`` legs.
     """
-    trade = f"min(IF(feed = '{INSTRUCTION}', struct(landed_ts, received_ts, {', '.join(TRADE_FIELDS)}), NULL)) OVER {SETTLEMENT_ROWS} AS trade"
-    known = (events.selectExpr("feed", "settlement_id", "leg_no", "success", "response_ts", trade)
-             .where("trade IS NOT NULL").selectExpr("*", "trade.*", "trade.received_ts AS start_ts"))
-    settled = bridge(known)
+    first = F.min(F.struct("landed_ts", "received_ts", *TRADE_FIELDS)).alias("trade")
+    opened = bridge(events.where(F.col("feed") == INSTRUCTION).groupBy("settlement_id").agg(first)
+                    .select("settlement_id", "trade.*", F.col("trade.received_ts").alias("start_ts")))
+    times = opened.select("settlement_id", "start_ts", F.size("legs").alias("n_legs"))
     for feed, request, released in ((RESERVATION, "start_ts", "ready_ts"), (PAYMENT, "ready_ts", "completed_ts")):
-        settled = settled.selectExpr("*", *[
-            f"min(IF(feed = '{feed}' AND leg_no = {leg} AND {test} AND response_ts BETWEEN {request} AND {request} + "
-            f"INTERVAL '{barriers.DEADLINE_SECONDS}' SECOND, response_ts, NULL)) OVER {SETTLEMENT_ROWS} AS {feed}_{name}_{leg}"
+        answers = (events.where((F.col("feed") == feed) & F.col("leg_no").between(0, most_legs - 1))
+                   .select(F.col("settlement_id").alias("answered_id"), "leg_no", "success", "response_ts"))
+        in_time = F.expr(f"answered_id = settlement_id AND response_ts BETWEEN {request} AND {request} + INTERVAL '{barriers.DEADLINE_SECONDS}' SECOND")
+        times = times.join(answers, in_time, "left").groupBy(*times.columns).agg(*[
+            F.expr(f"min(IF(leg_no = {leg} AND {test}, response_ts, NULL)) AS {feed}_{name}_{leg}")
             for leg in range(most_legs) for name, test in (("ok", "success"), ("refused", "NOT success"))])
-        oks = f"slice(array({', '.join(f'{feed}_ok_{leg}' for leg in range(most_legs))}), 1, size(legs))"
-        settled = settled.selectExpr("*", f"IF(forall({oks}, t -> t IS NOT NULL), greatest({request}, array_max({oks})), NULL) AS {released}")
-    # All rows of a settlement now say the same.
-    answers = [f"{feed}_{name}_{leg}" for feed in (RESERVATION, PAYMENT) for leg in range(most_legs) for name in ("ok", "refused")]
-    columns = ["start_ts", "landed_ts", *TRADE_FIELDS, "legs", "ready_ts", "completed_ts"]
-    rows = settled.groupBy("settlement_id").agg(F.first(F.struct(*columns, *answers)).alias("row")).selectExpr("settlement_id", "row.*")
+        oks = f"slice(array({', '.join(f'{feed}_ok_{leg}' for leg in range(most_legs))}), 1, n_legs)"
+        times = times.selectExpr("*", f"IF(forall({oks}, t -> t IS NOT NULL), greatest({request}, array_max({oks})), NULL) AS {released}")
 
     def legs_of(feed: str, request: str) -> str:
         legs = ", ".join(
             f"struct({leg} AS leg_no, {feed}_ok_{leg} AS ok_ts, {feed}_refused_{leg} AS refused_ts, CASE WHEN {feed}_ok_{leg} IS NOT NULL "
             f"THEN '{barriers.OK}' WHEN {feed}_refused_{leg} IS NOT NULL THEN '{barriers.REFUSED}' ELSE '{barriers.TIMEOUT}' END AS status)"
             for leg in range(most_legs))
-        return f"IF({request} IS NOT NULL, slice(array({legs}), 1, size(legs)), NULL) AS {feed}"
+        return f"IF({request} IS NOT NULL, slice(array({legs}), 1, n_legs), NULL) AS {feed}"
 
-    return (rows.selectExpr("settlement_id", *columns, legs_of(RESERVATION, "start_ts"), legs_of(PAYMENT, "ready_ts"))
+    columns = ["start_ts", "landed_ts", *TRADE_FIELDS, "legs", "ready_ts", "completed_ts"]
+    return (opened.drop("start_ts").join(times, "settlement_id")
+            .selectExpr("settlement_id", *columns, legs_of(RESERVATION, "start_ts"), legs_of(PAYMENT, "ready_ts"))
             .select("*", barriers.outcome().alias("outcome"), state_of().alias("state"),
                     F.when(F.col("completed_ts").isNotNull(), millis_between("start_ts", "completed_ts")).alias("latency_ms")))
 
@@ -91,16 +94,32 @@ def settle_events(events: DataFrame, bridge: trades.Bridge = trades.bridge_fx_tr
 class SettlementBook:
     """Settlements at ``path``, in slices of ``slice_seconds`` of their start time.
 
+    A merge rewrites whole slices, so a slice should not hold much more than an increment
+    brings. Without ``slice_seconds``, the first increment decides: the busier the feeds,
+    the shorter the slices. The choice is stored with the book.
     A message that is delivered again must carry the ``received_ts`` it came with first.
     ``bridge`` derives the legs of a trade.
     """
 
     def __init__(self, spark: SparkSession, path: str, bridge: trades.Bridge = trades.bridge_fx_trade,
-                 slice_seconds: int = SLICE_SECONDS):
+                 slice_seconds: int | None = SLICE_SECONDS):
         self.spark, self.path, self.bridge, self.slice_seconds = spark, path, bridge, slice_seconds
         # For each slice, the merges that brought events, and those that rewrote its settlements.
         self.merges = {name: self._stored(name) for name in ("events", "settlements")}
 
+    def _fit_slices(self, events: DataFrame) -> int:
+        """The stored length of a slice; without one, a length that suits the first events."""
+        try:
+            return self.spark.read.schema("seconds int").parquet(f"{self.path}/slices").first().seconds
+        except (AnalysisException, AttributeError):  # nothing is stored yet
+            pass
+        # Few rows come very late, so the middle nine tenths tell how much time an increment spans.
+        moment = F.unix_seconds(F.coalesce("response_ts", "received_ts"))
+        low, high = events.select(F.percentile_approx(moment, [0.05, 0.95], 1000)).first()[0] or (0, 0)
+        seconds = min(SLICE_SECONDS, max(SHORTEST_SLICE, (high - low) // SLICES_PER_MERGE))
+        self.spark.range(1).select(F.lit(seconds).cast("int").alias("seconds")).write.mode("overwrite").parquet(f"{self.path}/slices")
+        return seconds
+
     def _stored(self, name: str) -> dict[int, list[int]]:
         found = defaultdict(list)
         try:
@@ -136,16 +155,17 @@ class SettlementBook:
         for merges in self.merges.values():
             for slice_no in list(merges):
                 merges[slice_no] = [merge for merge in merges[slice_no] if merge < number]
-        (events.withColumn("slice", F.explode(self._slices())).hint("rebalance", "slice")
-         .write.mode("overwrite").partitionBy("slice").parquet(f"{self.path}/events/merge={number}"))
+        self.slice_seconds = self.slice_seconds or self._fit_slices(events)
+        (events.withColumn("slice", F.explode(self._slices()))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("slice", "feed").parquet(f"{self.path}/events/merge={number}"))
         touched = self._written("events", number)
         if not touched:
             return self.nothing(events)
         for slice_no in touched:
             self.merges["events"][slice_no].append(number)
         landed = self._read("events", [(merge, slice_no) for slice_no in touched for merge in self.merges["events"][slice_no]])
-        self._settle(landed, touched, number).hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(
-            f"{self.path}/settlements/merge={number}")
+        (self._settle(landed, touched, number).write.mode("overwrite").option("compression", "zstd").partitionBy("slice")
+         .parquet(f"{self.path}/settlements/merge={number}"))
         settled = self._written("settlements", number)
         if not settled:
             return self.nothing(events)

@@ -14,7 +14,7 @@ micro-batch replaces, so nothing is published twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from ..sources import landing
 from ..sources.feeds import read_table
 from ..sources.schemas import TABLES
 from . import replay
-from .book import PAYMENT, RESERVATION, SettlementBook, feed_events, ledger_rows
+from .book import EVENT_COLUMNS, PAYMENT, RESERVATION, SettlementBook, feed_events, ledger_rows
 
 # Reference SQL: each streaming job ends in the same rows as its batch form.
 STREAMED_COMPLETIONS_SQL = batch_settlement.COMPLETED_SETTLEMENTS_SQL
@@ -83,6 +83,8 @@ FROM legs JOIN outcomes USING (settlement_id) WHERE ready_ts IS NOT NULL
 """
 
 FEEDS = ("fx_instructions", "reservation_receipts", "payment_status_reports")
+# All that the settlement reads of the feeds.
+SETTLED_COLUMNS = ("instruction_id", "settlement_id", *EVENT_COLUMNS)
 # How much later than others a completion may be stored and still enter its window.
 LATEST_COMPLETION = "1 day"
 
@@ -90,15 +92,20 @@ LATEST_COMPLETION = "1 day"
 Publish = Callable[[DataFrame], DataFrame]
 
 
-def stage_feeds(spark: SparkSession, folder: str, out: str, feeds=FEEDS) -> dict[str, str]:
+def stage_feeds(spark: SparkSession, folder: str, out: str, feeds=FEEDS, columns: Collection[str] | None = None) -> dict[str, str]:
     """Stage each feed for replay under ``out/replay``; return its stream path.
 
+    Only ``columns`` are kept, if given; a stream shows the others as null.
     The feeds are staged concurrently: each is a short chain of small jobs,
     and Spark runs jobs submitted from several threads side by side.
     """
+    tables = {kind: read_table(spark, folder, kind) for kind in feeds}
+    slices = replay.slices_for(*tables.values())
+
     def stage(kind: str) -> tuple[str, str]:
         path = f"{out}/replay/{kind}"
-        replay.stage_replay(read_table(spark, folder, kind), replay.FEED_TIME[kind], path)
+        kept = [name for name in tables[kind].columns if columns is None or name in columns]
+        replay.stage_replay(tables[kind].select(*kept), replay.FEED_TIME[kind], path, slices)
         return kind, f"{path}/slice-*"
 
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
@@ -126,7 +133,7 @@ TABLES_OF_RUN: dict[str, tuple[str, Publish]] = {
 def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, tables: tuple[str, ...],
                      trigger: dict | None = None) -> StreamingQuery:
     """Settle the feeds as they arrive: the book is ``out/book``, and each of ``tables`` is ``out/{name}``."""
-    book = SettlementBook(spark, f"{out}/book")
+    book = SettlementBook(spark, f"{out}/book", slice_seconds=None)
     events = feed_events(*[stream_of(spark, paths[kind], kind) for kind in FEEDS])
 
     def merge(batch: DataFrame, number: int) -> None:
@@ -146,7 +153,7 @@ def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, table
 def run_settlement(spark: SparkSession, folder: str, job: str, *tables: str) -> str:
     """Replay the three feeds through the settlement; return the folder with the book and ``tables``."""
     out = work_dir(spark, job)
-    start_settlement(spark, stage_feeds(spark, folder, out), out, tables).awaitTermination()
+    start_settlement(spark, stage_feeds(spark, folder, out, columns=SETTLED_COLUMNS), out, tables).awaitTermination()
     return out
 
 
@@ -234,7 +241,7 @@ def settlement_metrics_run(spark: SparkSession, folder: str, seconds: int = metr
     """
     out = work_dir(spark, "settlement_metrics_run")
     completions = f"{out}/completions"
-    paths = stage_feeds(spark, folder, out)
+    paths = stage_feeds(spark, folder, out, columns=SETTLED_COLUMNS)
     empty = SettlementBook(spark, f"{out}/book").nothing(feed_events(*[read_table(spark, folder, kind) for kind in FEEDS]))
     barriers.completed(empty).write.parquet(f"{completions}/merge=-1")
     done = spark.readStream.schema(barriers.completed(empty).schema).parquet(completions).withWatermark("completed_ts", LATEST_COMPLETION)
@@ -258,7 +265,7 @@ def resume_settlement_stream(spark: SparkSession, folder: str, stop_after_batche
     next one; the second resumes from the same checkpoint, book and tables.
     """
     out = work_dir(spark, "resume_settlement_stream")
-    paths = stage_feeds(spark, folder, out)
+    paths = stage_feeds(spark, folder, out, columns=SETTLED_COLUMNS)
     first = start_settlement(spark, paths, out, ("completions",), trigger={"processingTime": "0 seconds"})
     try:
         while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < stop_after_batches - 1):

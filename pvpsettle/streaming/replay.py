@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A feed is replayed in slices of about this many rows, and in at least a few.
-SLICE_ROWS = 1_000_000
+# A feed is replayed in slices of at most about this many rows, and in at least a few.
+SLICE_ROWS = 4_000_000
 FEWEST_SLICES = 4
+# Small row groups let several tasks read one slice.
+STAGED = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 # Event-time column of each feed: the order rows arrive in.
 FEED_TIME = {
@@ -22,6 +24,15 @@ FEED_TIME = {
 }
 
 
+def slices_for(*feeds: DataFrame) -> int:
+    """How many slices suit the largest of ``feeds``.
+
+    Feeds that are replayed together get as many slices each, so their n-th slices hold
+    about the same time, and a response arrives close to its request.
+    """
+    return max(FEWEST_SLICES, *[-(-feed.count() // SLICE_ROWS) for feed in feeds])
+
+
 def stage_replay(df: DataFrame, time_col: str, path: str, slices: int | None = None) -> list[str]:
     """Write ``df`` under ``path`` as up to ``slices`` files in ``time_col`` order.
 
@@ -33,15 +44,14 @@ def stage_replay(df: DataFrame, time_col: str, path: str, slices: int | None = N
     reach the driver.
     """
     spark = df.sparkSession
-    slices = slices or max(FEWEST_SLICES, df.count() // SLICE_ROWS)
     ordered = f"{path}/ranges"
-    (df.repartitionByRange(slices, F.col(time_col))
+    (df.repartitionByRange(slices or slices_for(df), F.col(time_col))
        .sortWithinPartitions(time_col)
-       .write.parquet(ordered))
-    files = sorted(spark.read.parquet(ordered).inputFiles(), key=lambda f: f.rsplit("/", 1)[-1])
+       .write.options(**STAGED).parquet(ordered))
+    files = sorted(spark.read.schema(df.schema).parquet(ordered).inputFiles(), key=lambda f: f.rsplit("/", 1)[-1])
     written = []
     for i, name in enumerate(files):
         target = f"{path}/slice-{i:05d}"
-        spark.read.schema(df.schema).parquet(name).write.parquet(target)
+        spark.read.schema(df.schema).parquet(name).coalesce(1).write.options(**STAGED).parquet(target)
         written.append(target)
     return written

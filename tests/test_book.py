@@ -78,6 +78,19 @@ def test_daily_increments_read_and_write_only_their_slices(spark):
     assert found == {"A": ("COMPLETED", 2, 2, at(900)), "B": ("OPEN", 1, None, None), "C": ("OPEN", 2, None, None)}
 
 
+def test_busy_feeds_get_short_slices_so_that_a_merge_rewrites_little(spark):
+    minutes = 60 * 1000
+    events = [feed_events(instructions(spark, [instruction(f"T{hour}-{i}", received_ms=(60 * hour + i) * minutes) for i in range(60)]),
+                          receipts(spark, []), reports(spark, [])) for hour in range(3)]
+    book = SettlementBook(spark, work_dir(spark, "test"), slice_seconds=None)
+    written = [book.merge(hour, number).count() for number, hour in enumerate(events)]
+    # A merge rewrites its own hour and no more than one slice before it.
+    assert book.slice_seconds <= 15 * 60 and max(written) <= 75
+    again = SettlementBook(spark, book.path, slice_seconds=None)
+    again.merge(events[0], 3)
+    assert again.slice_seconds == book.slice_seconds and again.current().count() == 180
+
+
 def test_requests_are_published_once_across_a_restart(spark, sf0001):
     out = work_dir(spark, "test")
     paths = jobs.stage_feeds(spark, sf0001, out)
