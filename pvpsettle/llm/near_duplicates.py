@@ -189,14 +189,14 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
 
 
 def under_mixed_keys(rows: DataFrame, value: str, folder: str) -> DataFrame:
-    """The rows whose key has different values, with the key's number of rows, ``met``.
+    """The rows whose key has different values, with the key's number of rows, ``met``, and its ``least`` value.
 
     The keys are stored first, so that one with very many rows is counted in
     parts, and is split over tasks when they are joined back.
     """
     rows = stored(rows, f"{folder}/rows")
     keys = stored(rows.groupBy("key").agg(F.min(value).alias("least"), F.max(value).alias("most"), F.count("*").alias("met"))
-                  .where("least < most").drop("least", "most"), f"{folder}/keys")
+                  .where("least < most").drop("most"), f"{folder}/keys")
     return rows.join(keys, "key")
 
 
