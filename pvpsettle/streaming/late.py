@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import is_complete, millis_between
 from ..operators import barriers, trades
-from ..plans.common import Feeds, load_feeds
+from ..plans.common import load_feeds
 from ..plans.settlement import SETTLEMENT_OUTCOMES_SQL
 from ..plans.settlement_sql import COMPLETE
 from ..session import work_dir
-from . import jobs
+from . import jobs, replay
 
 LATE_SECONDS = 60
 MINUTE_US = 60_000_000
@@ -65,6 +65,10 @@ def start_intake(spark: SparkSession, path: str, out: str, trigger: dict | None
     Rows must come in order of ``landed_ts``; how they are cut into micro-batches changes
     nothing. Each micro-batch leaves two marks for those after it: the newest
     ``received_ts`` at its last landing time, and the newest before that time.
+
+    A row is late by its two times alone. So only these are shuffled, and the few times of
+    late rows then pick the rows. A micro-batch leaves one file of rows in time, so that a
+    stream over them advances as this one did.
     """
     def split(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -76,36 +80,43 @@ def start_intake(spark: SparkSession, path: str, out: str, trigger: dict | None
         if number > 0:
             marks = session.read.parquet(f"{out}/marks").where(F.col("batch") < number).drop("batch")
             times = newest_by_time(times.unionByName(marks))
-        placed = (rows.join(newest_before(times), "landed_us")
-                  .withColumn("late", F.coalesce(F.col("high_us") - F.col("received_us") > LATE_SECONDS * 1_000_000, F.lit(False))))
-        placed.where("NOT late").select(batch.columns).write.mode("overwrite").parquet(f"{out}/on_time/batch-{number}")
-        (placed.where("late").select(*batch.columns, F.timestamp_micros("high_us").alias("high_ts"))
+        placed = rows.select("landed_us", "received_us").distinct().join(newest_before(times), "landed_us")
+        (placed.where(F.col("high_us") - F.col("received_us") > LATE_SECONDS * 1_000_000)
+         .write.mode("overwrite").parquet(f"{out}/late_times/batch={number}"))
+        late = session.read.parquet(f"{out}/late_times/batch={number}")
+        (rows.join(late.drop("high_us"), ["landed_us", "received_us"], "left_anti").select(batch.columns).coalesce(1)
+         .write.mode("overwrite").options(**replay.STAGED).parquet(f"{out}/on_time/batch-{number:05d}"))
+        (rows.join(late, ["landed_us", "received_us"]).select(*batch.columns, F.timestamp_micros("high_us").alias("high_ts"))
          .write.mode("overwrite").parquet(f"{out}/late/batch={number}"))
 
     return (jobs.stream_of(spark, path, "fx_instructions").writeStream.foreachBatch(split)
             .option("checkpointLocation", f"{out}/checkpoints/intake").trigger(**(trigger or {"availableNow": True})).start())
 
 
-def recover(late: DataFrame, feeds: Feeds) -> DataFrame:
-    """Settle the trades whose first complete instruction is among the ``late`` rows.
+def late_settlements(late: DataFrame, instructions: DataFrame) -> DataFrame:
+    """Open the trades whose first complete instruction is among the ``late`` rows.
 
     An instruction that landed in time and came again late is not one of them.
     """
-    late = (late.where(F.col("instruction_id").isNotNull() & is_complete())
-            .groupBy(F.col("instruction_id").alias("settlement_id"), "landed_ts").agg(F.max("high_ts").alias("high_ts")))
-    copies = feeds.instructions.join(late.select(F.col("settlement_id").alias("instruction_id")).distinct(), "instruction_id", "left_semi")
-    settlements = trades.open_settlements(copies).join(late, ["settlement_id", "landed_ts"])
-    return (barriers.settle(settlements, feeds.receipts, feeds.status_reports)
-            .withColumn("behind_ms", millis_between("start_ts", "high_ts")))
+    late = late.where(F.col("instruction_id").isNotNull() & is_complete())
+    first = (instructions.where(is_complete()).select("instruction_id", "landed_ts")
+             .join(late.select("instruction_id").distinct(), "instruction_id", "left_semi")
+             .groupBy("instruction_id").agg(F.min("landed_ts").alias("landed_ts")))
+    highs = late.groupBy(F.col("instruction_id").alias("settlement_id"), "landed_ts").agg(F.max("high_ts").alias("high_ts"))
+    return trades.open_settlements(late.join(first, ["instruction_id", "landed_ts"])).join(highs, ["settlement_id", "landed_ts"])
 
 
 def recover_late_instructions(spark: SparkSession, folder: str) -> DataFrame:
     """Every late trade, how far behind it landed, and how it ended once it was settled after all."""
     out = work_dir(spark, "recover_late_instructions")
-    paths = jobs.stage_feeds(spark, folder, out)
+    paths = jobs.stage_feeds(spark, folder, out, columns=jobs.SETTLED_COLUMNS)
     start_intake(spark, paths["fx_instructions"], out).awaitTermination()
     jobs.start_settlement(spark, paths | {"fx_instructions": f"{out}/on_time/batch-*"}, out, ("completions",)).awaitTermination()
-    recover(spark.read.parquet(f"{out}/late").drop("batch"), load_feeds(spark, folder)).write.parquet(f"{out}/recovered")
+    feeds = load_feeds(spark, folder)
+    # They are stored first, as settling reads them several times.
+    late_settlements(spark.read.parquet(f"{out}/late").drop("batch"), feeds.instructions).write.parquet(f"{out}/late_settlements")
+    (barriers.settle(spark.read.parquet(f"{out}/late_settlements"), feeds.receipts, feeds.status_reports)
+     .withColumn("behind_ms", millis_between("start_ts", "high_ts")).write.parquet(f"{out}/recovered"))
     recovered = spark.read.parquet(f"{out}/recovered")
     # Merges of the live settlement have numbers from zero.
     barriers.completed(recovered).write.parquet(f"{out}/completions/merge=-1")

@@ -29,3 +29,5 @@ def test_late_rows_equal_a_row_by_row_search(spark, cuts):
     on_time = [row.instruction_id for row in spark.read.parquet(f"{out}/on_time/batch-*").collect()]
     assert wanted and sorted(found) == sorted(wanted)
     assert sorted(found + on_time) == sorted(row[0] for row in sent)
+    # One file for each micro-batch, so that the settlement takes no more steps than the intake.
+    assert len(spark.read.parquet(f"{out}/on_time/batch-*").inputFiles()) == len(cuts) + 1
