@@ -29,10 +29,18 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return None
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``rows`` whose ``keys`` are not yet in the table at ``path``."""
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], time_col: str | None = None) -> None:
+    """Append the rows of ``rows`` whose ``keys`` are not yet in the table at ``path``.
+
+    When copies of a row always agree in ``time_col``, only the part of the table from
+    the same time is searched, so a long table does not slow each increment down.
+    """
     existing = read_if_exists(spark, path, rows.schema)
     if existing is not None:
+        if time_col:
+            moment = F.unix_micros(time_col)
+            first, last = [F.timestamp_micros(F.lit(end).cast("long")) for end in rows.agg(F.min(moment), F.max(moment)).first()]
+            existing = existing.where(F.col(time_col).isNull() | F.col(time_col).between(first, last))
         rows = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
     rows.write.mode("append").parquet(path)
 

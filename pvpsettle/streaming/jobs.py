@@ -360,10 +360,12 @@ def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land both response feeds continuously: quarantine unusable rows, land each message once.
 
     Each micro-batch appends only messages not yet in the landed table, so a
-    message redelivered any time later, or a retried batch, lands nothing new.
+    message redelivered any time later, or a retried batch, lands nothing new. A
+    redelivered message has the ``response_ts`` it came with first.
     """
     out = work_dir(spark, "stream_response_landing")
-    paths = stage_feeds(spark, folder, out, feeds=("reservation_receipts", "payment_status_reports"))
+    paths = stage_feeds(spark, folder, out, feeds=("reservation_receipts", "payment_status_reports"),
+                        columns=("receipt_id", "report_id", "settlement_id", "leg_no", "success", "response_ts"))
     msgs = response_messages(stream_of(spark, paths["reservation_receipts"], "reservation_receipts"),
                              stream_of(spark, paths["payment_status_reports"],
                                        "payment_status_reports"))
@@ -371,9 +373,9 @@ def stream_response_landing(spark: SparkSession, folder: str) -> DataFrame:
     def land(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         bad = batch.where(~F.coalesce(landing.usable_response(), F.lit(False))).distinct()
-        landing.append_new(session, bad, f"{out}/quarantine", ["feed", "message_id"])
+        landing.append_new(session, bad, f"{out}/quarantine", ["feed", "message_id"], "response_ts")
         good = batch.where(landing.usable_response()).distinct()
-        landing.append_new(session, good, f"{out}/responses", ["feed", "message_id"])
+        landing.append_new(session, good, f"{out}/responses", ["feed", "message_id"], "response_ts")
 
     (msgs.writeStream.foreachBatch(land)
      .option("checkpointLocation", f"{out}/checkpoints/landing")

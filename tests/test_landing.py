@@ -65,3 +65,11 @@ def test_every_json_line_lands_or_is_kept_unchanged(spark):
     assert all(row[1:-1] == (None,) * 12 and row.line is not None for row in rows if row.status == landing.MALFORMED)
     (whole, again) = [row for row in landed if row.instruction_id]
     assert whole == again and str(whole.buy_amount) == "1234567890123456.78" and whole.received_ts.microsecond == 123456
+
+
+def test_copies_are_found_among_rows_of_their_own_time(spark):
+    out = _scratch(spark)
+    rows = spark.range(100).select("id", F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * 3600)).alias("sent_ts"))
+    for first, last in ((0, 59), (50, 99), (0, 3), (7, 7), (0, 0)):
+        landing.append_new(spark, rows.where(F.col("id").between(first, last)), out, ["id"], "sent_ts")
+    assert sorted(row.id for row in spark.read.parquet(out).collect()) == list(range(100))
