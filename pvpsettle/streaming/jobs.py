@@ -1,7 +1,7 @@
 """Streaming jobs over replayed feeds. Each takes ``(spark, folder)``.
 
 The feeds in ``folder`` are staged as time-ordered slices (see ``replay``) and
-read as file streams, one slice per trigger, with ``availableNow`` so a job
+read as file streams, a few slices per trigger, with ``availableNow`` so a job
 ends once the history is consumed. Against live feeds the same queries run
 with a processing-time trigger. Every query checkpoints under the session's
 checkpoint folder.
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -112,7 +113,13 @@ def stage_feeds(spark: SparkSession, folder: str, out: str, feeds=FEEDS, columns
         return dict(pool.map(stage, feeds))
 
 
-def stream_of(spark: SparkSession, path: str, kind: str, max_files: int = 1) -> DataFrame:
+def stream_of(spark: SparkSession, path: str, kind: str, max_files: int | None = None) -> DataFrame:
+    """The files at ``path`` as a stream of at most ``max_files`` per trigger; 0 means all, None as many as suit the files there."""
+    if max_files is None:
+        try:
+            max_files = replay.slices_at_once(len(spark.read.schema(TABLES[kind]).parquet(path).inputFiles()))
+        except AnalysisException:  # nothing has arrived yet
+            max_files = 1
     reader = spark.readStream.schema(TABLES[kind])
     if max_files and max_files > 0:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -131,10 +138,13 @@ TABLES_OF_RUN: dict[str, tuple[str, Publish]] = {
 
 
 def start_settlement(spark: SparkSession, paths: dict[str, str], out: str, tables: tuple[str, ...],
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Settle the feeds as they arrive: the book is ``out/book``, and each of ``tables`` is ``out/{name}``."""
+                     trigger: dict | None = None, max_files: dict[str, int] | None = None) -> StreamingQuery:
+    """Settle the feeds as they arrive: the book is ``out/book``, and each of ``tables`` is ``out/{name}``.
+
+    ``max_files`` limits the files per trigger of single feeds (see :func:`stream_of`).
+    """
     book = SettlementBook(spark, f"{out}/book", slice_seconds=None)
-    events = feed_events(*[stream_of(spark, paths[kind], kind) for kind in FEEDS])
+    events = feed_events(*[stream_of(spark, paths[kind], kind, (max_files or {}).get(kind)) for kind in FEEDS])
 
     def merge(batch: DataFrame, number: int) -> None:
         rows = book.merge(batch, number)

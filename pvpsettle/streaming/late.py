@@ -111,7 +111,9 @@ def recover_late_instructions(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "recover_late_instructions")
     paths = jobs.stage_feeds(spark, folder, out, columns=jobs.SETTLED_COLUMNS)
     start_intake(spark, paths["fx_instructions"], out).awaitTermination()
-    jobs.start_settlement(spark, paths | {"fx_instructions": f"{out}/on_time/batch-*"}, out, ("completions",)).awaitTermination()
+    # Each file in time holds what a whole trigger took from the feed.
+    jobs.start_settlement(spark, paths | {"fx_instructions": f"{out}/on_time/batch-*"}, out, ("completions",),
+                          max_files={"fx_instructions": 1}).awaitTermination()
     feeds = load_feeds(spark, folder)
     # They are stored first, as settling reads them several times.
     late_settlements(spark.read.parquet(f"{out}/late").drop("batch"), feeds.instructions).write.parquet(f"{out}/late_settlements")
