@@ -47,7 +47,7 @@ LARGE_BINS = 16_384
 # Sets that each key draws by lot, and how many of those it meets each set is first compared with.
 LEADS = 4
 NEAREST = 2
-SETS = "large_sketch binary, n_shingles long, least_shared int, set_id long, digest binary, " + ", ".join(f"{part} long" for part in SKETCH)
+SETS = "large_sketch array<long>, n_shingles long, least_shared int, set_id long, digest binary, " + ", ".join(f"{part} long" for part in SKETCH)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -154,7 +154,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(text: bytes) -> tuple:
         shingles = shingle_set(text, width)
         shared = segment_keys(shingles, percent)[1] if len(shingles) else 0
-        large = sketch(shingles, LARGE_BINS).tobytes() if len(shingles) > LARGE_SET else None
+        large = sketch(shingles, LARGE_BINS).tolist() if len(shingles) > LARGE_SET else None
         return large, len(shingles), shared, *identify(shingles), *sketch(shingles).tolist()
 
     return map_texts(docs, describe, SETS)
@@ -201,19 +201,17 @@ def under_mixed_keys(rows: DataFrame, value: str, folder: str) -> DataFrame:
 
 
 def rule_out(pairs: DataFrame, sets: DataFrame, folder: str, percent: int) -> DataFrame:
-    """The pairs but for those of large sets whose second sketches differ too much."""
-
-    def near(one: bytes, other: bytes) -> tuple[int]:
-        if not one or not other:
-            return (0,)
-        return (int(np.bitwise_count(np.frombuffer(one, np.uint8) ^ np.frombuffer(other, np.uint8)).sum()),)
+    """The pairs but for those of large sets whose second sketches differ too much.
 
+    Spark compares the sketches itself: batches of them would fill the memory of Python workers.
+    """
     pairs = stored(pairs, f"{folder}/met")
     one, other = (sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                               F.col("large_sketch").alias(f"sketch_{name}")) for name in ("a", "b"))
-    differing = map_texts(pairs.join(one, "a").join(other, "b"), near, "differing long", columns=("sketch_a", "sketch_b"))
-    return differing.where(F.col("differing") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select(
-        "a", "b").distinct()
+    # Without a second sketch on both sides nothing is known to differ.
+    differing = F.expr("coalesce(aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n), 0)")
+    return (pairs.join(one, "a").join(other, "b")
+            .where(differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").distinct())
 
 
 def compare(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:

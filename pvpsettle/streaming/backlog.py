@@ -84,6 +84,6 @@ def backlog_of(spark: SparkSession, out: str) -> DataFrame:
 def stream_pending_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Settlements that still wait for reservations, and receipts that wait for their instruction."""
     out = work_dir(spark, "stream_pending_settlements")
-    paths = jobs.stage_feeds(spark, folder, out, feeds=("fx_instructions", "reservation_receipts"))
+    paths = jobs.stage_feeds(spark, folder, out, feeds=("fx_instructions", "reservation_receipts"), columns=jobs.SETTLED_COLUMNS)
     start_backlog(spark, paths, out).awaitTermination()
     return backlog_of(spark, out)

@@ -352,3 +352,13 @@ def test_a_full_word_store_changes_no_tokens(monkeypatch):
     for seed in range(20):
         text = prose(seed, 40)
         assert words.encode_texts([text]) == [words.pack(whole.encode(text, add_special_tokens=False).ids)]
+
+
+def test_second_sketches_are_compared_without_python_workers(spark):
+    # Made-up sketches: sets of 3,000 shingles that differ in 64 bins or in 1,280, and one without a second sketch.
+    sets = spark.createDataFrame([(1, 3_000, [0] * 256), (2, 3_000, [-1] + [0] * 255), (3, 3_000, [-1] * 20 + [0] * 236), (4, 2_000, None)],
+                                 "doc_id long, n_shingles long, large_sketch array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (3, 4), (1, 2)], "a long, b long")
+    left = near_duplicates.rule_out(pairs, sets, work_dir(spark, "test"), 80)
+    assert sorted(map(tuple, left.collect())) == [(1, 2), (3, 4)]
+    assert "MapInArrow" not in left._jdf.queryExecution().toString()
