@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 # Java's \s leaves out the vertical tab, so the class is spelt out.
@@ -28,7 +28,7 @@ BASE = 0x9E3779B97F4A7C13
 STEP = 0xD6E8FEB86659FD93
 ROWS_AT_ONCE = 256
 TYPES = {"long": LongType(), "int": IntegerType(), "double": DoubleType(), "boolean": BooleanType(),
-         "string": StringType(), "binary": BinaryType()}
+         "string": StringType(), "binary": BinaryType(), "array<long>": ArrayType(LongType())}
 
 
 def fields_of(text: str) -> StructType:

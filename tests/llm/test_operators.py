@@ -362,3 +362,8 @@ def test_second_sketches_are_compared_without_python_workers(spark):
     left = near_duplicates.rule_out(pairs, sets, work_dir(spark, "test"), 80)
     assert sorted(map(tuple, left.collect())) == [(1, 2), (3, 4)]
     assert "MapInArrow" not in left._jdf.queryExecution().toString()
+
+
+def test_large_sets_are_stored_with_a_second_sketch(spark):
+    rows = near_duplicates.describe_sets(documents(spark, [prose(1, 20), prose(2, 4_000), None]).select("doc_id", "text"), 4, 85)
+    assert {row.doc_id: len(row.large_sketch or []) for row in rows.collect()} == {0: 0, 1: near_duplicates.LARGE_BINS // 64, 2: 0}
