@@ -30,6 +30,8 @@ SLICE_SECONDS = 6 * 3600
 SLICES_PER_MERGE = 4
 SHORTEST_SLICE = 10 * 60
 MOST_LEGS = 2
+# In which merge a settlement was opened, reserved and completed.
+MARKS = ("opened_in", "ready_in", "completed_in")
 # Longest time from the start of a settlement to an answer that still counts.
 REACH_SECONDS = 2 * barriers.DEADLINE_SECONDS
 
@@ -56,37 +58,46 @@ def state_of() -> Column:
             .when(F.col("ready_ts").isNotNull(), RESERVED).otherwise(OPEN))
 
 
-def settle_events(events: DataFrame, bridge: trades.Bridge = trades.bridge_fx_trade, most_legs: int = MOST_LEGS) -> DataFrame:
-    """Both stages over events: the same rows as :func:`barriers.settle` gives for whole feeds.
+def settled_times(events: DataFrame, bridge: trades.Bridge = trades.bridge_fx_trade, most_legs: int = MOST_LEGS) -> DataFrame:
+    """Both stages over events: each settlement's trade and the times of its answers, as plain columns.
 
     Each feed is shuffled once, by settlement. Both stages work on a few numbers for each
     settlement, and what the trade says is joined to them at the end. Trades have up to
     ``most_legs`` legs.
     """
     first = F.min(F.struct("landed_ts", "received_ts", *TRADE_FIELDS)).alias("trade")
-    opened = bridge(events.where(F.col("feed") == INSTRUCTION).groupBy("settlement_id").agg(first)
-                    .select("settlement_id", "trade.*", F.col("trade.received_ts").alias("start_ts")))
-    times = opened.select("settlement_id", "start_ts", F.size("legs").alias("n_legs"))
+    opened = (events.where(F.col("feed") == INSTRUCTION).groupBy("settlement_id").agg(first)
+              .select("settlement_id", "trade.*", F.col("trade.received_ts").alias("start_ts")))
+    times = bridge(opened).select("settlement_id", "start_ts", F.size("legs").alias("n_legs"))
     for feed, request, released in ((RESERVATION, "start_ts", "ready_ts"), (PAYMENT, "ready_ts", "completed_ts")):
         answers = (events.where((F.col("feed") == feed) & F.col("leg_no").between(0, most_legs - 1))
                    .select(F.col("settlement_id").alias("answered_id"), "leg_no", "success", "response_ts"))
         in_time = F.expr(f"answered_id = settlement_id AND response_ts BETWEEN {request} AND {request} + INTERVAL '{barriers.DEADLINE_SECONDS}' SECOND")
-        times = times.join(answers, in_time, "left").groupBy(*times.columns).agg(*[
+        # Files compress so well that Spark may take a long feed for a short one, and send it whole to every task.
+        times = times.join(answers.hint("merge"), in_time, "left").groupBy(*times.columns).agg(*[
             F.expr(f"min(IF(leg_no = {leg} AND {test}, response_ts, NULL)) AS {feed}_{name}_{leg}")
             for leg in range(most_legs) for name, test in (("ok", "success"), ("refused", "NOT success"))])
-        oks = f"slice(array({', '.join(f'{feed}_ok_{leg}' for leg in range(most_legs))}), 1, n_legs)"
-        times = times.selectExpr("*", f"IF(forall({oks}, t -> t IS NOT NULL), greatest({request}, array_max({oks})), NULL) AS {released}")
+        oks = [f"{feed}_ok_{leg}" for leg in range(most_legs)]
+        all_ok = " AND ".join(f"(n_legs <= {leg} OR {ok} IS NOT NULL)" for leg, ok in enumerate(oks))
+        latest = ", ".join(f"IF(n_legs > {leg}, {ok}, NULL)" for leg, ok in enumerate(oks))
+        times = times.selectExpr("*", f"IF(n_legs IS NOT NULL AND {all_ok}, greatest({request}, {latest}), NULL) AS {released}")
+    return opened.drop("start_ts", "received_ts").join(times.drop("n_legs").hint("merge"), "settlement_id")
+
+
+def describe_settlements(settled: DataFrame, bridge: trades.Bridge = trades.bridge_fx_trade, most_legs: int = MOST_LEGS) -> DataFrame:
+    """Add legs, what became of each, and the outcome to :func:`settled_times`: the same rows as :func:`barriers.settle` gives."""
 
     def legs_of(feed: str, request: str) -> str:
         legs = ", ".join(
             f"struct({leg} AS leg_no, {feed}_ok_{leg} AS ok_ts, {feed}_refused_{leg} AS refused_ts, CASE WHEN {feed}_ok_{leg} IS NOT NULL "
             f"THEN '{barriers.OK}' WHEN {feed}_refused_{leg} IS NOT NULL THEN '{barriers.REFUSED}' ELSE '{barriers.TIMEOUT}' END AS status)"
             for leg in range(most_legs))
-        return f"IF({request} IS NOT NULL, slice(array({legs}), 1, n_legs), NULL) AS {feed}"
+        return f"IF({request} IS NOT NULL, slice(array({legs}), 1, size(legs)), NULL) AS {feed}"
 
     columns = ["start_ts", "landed_ts", *TRADE_FIELDS, "legs", "ready_ts", "completed_ts"]
-    return (opened.drop("start_ts").join(times, "settlement_id")
-            .selectExpr("settlement_id", *columns, legs_of(RESERVATION, "start_ts"), legs_of(PAYMENT, "ready_ts"))
+    marks = [mark for mark in MARKS if mark in settled.columns]
+    return (bridge(settled.withColumn("received_ts", F.col("start_ts")))
+            .selectExpr("settlement_id", *columns, legs_of(RESERVATION, "start_ts"), legs_of(PAYMENT, "ready_ts"), *marks)
             .select("*", barriers.outcome().alias("outcome"), state_of().alias("state"),
                     F.when(F.col("completed_ts").isNotNull(), millis_between("start_ts", "completed_ts")).alias("latency_ms")))
 
@@ -98,7 +109,8 @@ class SettlementBook:
     brings. Without ``slice_seconds``, the first increment decides: the busier the feeds,
     the shorter the slices. The choice is stored with the book.
     A message that is delivered again must carry the ``received_ts`` it came with first.
-    ``bridge`` derives the legs of a trade.
+    ``bridge`` derives the legs of a trade. Only times and trades are stored; what follows
+    from them is derived again by those who read it.
     """
 
     def __init__(self, spark: SparkSession, path: str, bridge: trades.Bridge = trades.bridge_fx_trade,
@@ -171,11 +183,11 @@ class SettlementBook:
             return self.nothing(events)
         for slice_no in settled:
             self.merges["settlements"][slice_no].append(number)
-        return self.spark.read.parquet(f"{self.path}/settlements/merge={number}")
+        return describe_settlements(self.spark.read.parquet(f"{self.path}/settlements/merge={number}"), self.bridge)
 
     def nothing(self, events: DataFrame) -> DataFrame:
         """The columns of :meth:`merge`, without rows."""
-        return self._settle(self.spark.createDataFrame([], events.schema), [], 0)
+        return describe_settlements(self._settle(self.spark.createDataFrame([], events.schema), [], 0), self.bridge)
 
     def _written(self, name: str, number: int) -> list[int]:
         """The slices that a merge has written."""
@@ -185,14 +197,14 @@ class SettlementBook:
             return []
 
     def _settle(self, landed: DataFrame, touched: list[int], number: int) -> DataFrame:
-        settled = settle_events(landed, self.bridge)
+        settled = settled_times(landed, self.bridge)
         start = F.floor(F.unix_seconds("start_ts") / F.lit(self.slice_seconds)).cast("int")
         settled = settled.withColumn("slice", F.coalesce(start, F.lit(-1)))
         before = [(merges[-1], slice_no) for slice_no in touched if (merges := self.merges["settlements"][slice_no])]
-        marks = {"opened_in": F.lit(True), "ready_in": F.col("ready_ts").isNotNull(), "completed_in": F.col("completed_ts").isNotNull()}
+        marks = dict(zip(MARKS, (F.lit(True), F.col("ready_ts").isNotNull(), F.col("completed_ts").isNotNull()), strict=True))
         if before:
             known = self._read("settlements", before).select("settlement_id", *[F.col(mark).alias(f"was_{mark}") for mark in marks])
-            settled = settled.join(known, "settlement_id", "left")
+            settled = settled.join(known.hint("merge"), "settlement_id", "left")
         for mark, reached in marks.items():
             earlier = F.col(f"was_{mark}") if before else F.lit(None).cast("long")
             settled = settled.withColumn(mark, F.when(reached, F.coalesce(earlier, F.lit(number).cast("long"))))
@@ -201,7 +213,7 @@ class SettlementBook:
     def current(self) -> DataFrame:
         """Every settlement as of the last merge."""
         parts = [(merges[-1], slice_no) for slice_no, merges in self.merges["settlements"].items() if merges]
-        return self._read("settlements", parts).drop("merge", "slice")
+        return describe_settlements(self._read("settlements", parts), self.bridge)
 
 
 def ledger_rows(settled: DataFrame) -> DataFrame:

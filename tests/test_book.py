@@ -12,7 +12,7 @@ from pvpsettle.plans.common import Feeds, load_feeds
 from pvpsettle.plans.landing import daily_increments
 from pvpsettle.session import work_dir
 from pvpsettle.streaming import jobs
-from pvpsettle.streaming.book import SettlementBook, feed_events
+from pvpsettle.streaming.book import SettlementBook, feed_events, settled_times
 
 from .builders import at, instruction, instructions, receipt, receipts, report, reports, utc
 
@@ -91,6 +91,17 @@ def test_busy_feeds_get_short_slices_so_that_a_merge_rewrites_little(spark):
     assert again.slice_seconds == book.slice_seconds and again.current().count() == 180
 
 
+def test_only_times_and_trades_are_stored_and_no_feed_is_broadcast(spark, capsys):
+    feeds = made_up_feeds(spark)
+    events = work_dir(spark, "test")
+    feed_events(feeds.instructions, feeds.receipts, feeds.status_reports).write.parquet(events)
+    book = SettlementBook(spark, work_dir(spark, "test"))
+    book.merge(spark.read.parquet(events), 0)
+    assert not {"legs", "reservation", "payment", "outcome"} & set(spark.read.parquet(f"{book.path}/settlements").columns)
+    settled_times(spark.read.parquet(events)).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_requests_are_published_once_across_a_restart(spark, sf0001):
     out = work_dir(spark, "test")
     paths = jobs.stage_feeds(spark, sf0001, out)
