@@ -44,6 +44,8 @@ KEYS = fields_of("key long, set_id long")
 # In larger sets nearly every bin is a toss-up, so they get a second sketch with more bins.
 LARGE_SET = 2_000
 LARGE_BINS = 16_384
+# They also get this part more segments than they need, so that similar ones share many keys, not just one.
+MORE_SEGMENTS = 12
 # Sets that each key draws by lot, and how many of those it meets each set is first compared with.
 LEADS = 4
 NEAREST = 2
@@ -95,7 +97,11 @@ def plan(band: int, percent: int) -> Plan:
     """The cheapest plan for sets below the band's end and their smaller partners."""
     difference = (100 - percent) * 2 * (band_start(band + 1) - 1) // (100 + percent)
     ways = ((False, 1), (False, 2), (True, 2))
-    return min((allocate(difference, band_start(band), *way) for way in ways), key=lambda x: x.cost)
+    best = min((allocate(difference, band_start(band), *way) for way in ways), key=lambda x: x.cost)
+    if best.leave_out or band_start(band + 1) <= LARGE_SET:
+        return best
+    more = best.segments // MORE_SEGMENTS
+    return best._replace(segments=best.segments + more, spare=best.spare + more)
 
 
 def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:

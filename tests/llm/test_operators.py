@@ -96,7 +96,7 @@ def test_links_are_all_similar_pairs_of_different_texts(spark, texts):
 @pytest.mark.parametrize("percent", [80, 85])
 def test_similar_sets_share_enough_keys(percent):
     draw = np.random.default_rng(percent)
-    for size in [*range(1, 50), 100, 400, 1500]:
+    for size in [*range(1, 50), 100, 400, 1500, 2500, 9000]:
         for _ in range(20):
             one = draw.integers(0, 2**64, size, np.uint64)
             gone, new = draw.integers(0, 1 + size // 8, 2)
@@ -106,6 +106,14 @@ def test_similar_sets_share_enough_keys(percent):
                 assert len(np.intersect1d(a, b)) >= max(need_a, need_b)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_large_sets_must_share_many_keys(percent):
+    draw = np.random.default_rng(percent)
+    for size in (2_500, 5_000, 20_000):
+        # One common passage gives two sets a key or two, which must not be enough to compare them.
+        assert near_duplicates.segment_keys(np.unique(draw.integers(0, 2**64, size, np.uint64)), percent)[1] > 10
+
+
 @pytest.mark.parametrize("bins", [near_duplicates.SKETCH_BINS, near_duplicates.LARGE_BINS])
 def test_sketches_never_differ_more_than_their_sets(bins):
     draw = np.random.default_rng(3)
