@@ -13,6 +13,7 @@ again replaces just what it had written, and readers never see half a slice.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.errors import AnalysisException
@@ -132,14 +133,18 @@ class SettlementBook:
         self.spark.range(1).select(F.lit(seconds).cast("int").alias("seconds")).write.mode("overwrite").parquet(f"{self.path}/slices")
         return seconds
 
-    def _stored(self, name: str) -> dict[int, list[int]]:
-        found = defaultdict(list)
+    def _parts(self, path: str) -> list[tuple[int, int]]:
+        """The (merge, slice) folders at ``path`` that hold rows: told by the names of their files, which need not be read."""
         try:
-            for merge, slice_no in (self.spark.read.parquet(f"{self.path}/{name}").select("merge", "slice").distinct()
-                                    .sort("merge").collect()):
-                found[slice_no].append(merge)
+            files = self.spark.read.schema("settlement_id string").parquet(path).inputFiles()
         except AnalysisException:  # nothing is stored yet
-            pass
+            return []
+        return sorted({(int(merge), int(slice_no)) for file in files for merge, slice_no in re.findall(r"/merge=(\d+)/slice=(-?\d+)/", file)})
+
+    def _stored(self, name: str) -> dict[int, list[int]]:
+        found = defaultdict(list)
+        for merge, slice_no in self._parts(f"{self.path}/{name}"):
+            found[slice_no].append(merge)
         return found
 
     def _read(self, name: str, parts: list[tuple[int, int]]) -> DataFrame:
@@ -191,10 +196,7 @@ class SettlementBook:
 
     def _written(self, name: str, number: int) -> list[int]:
         """The slices that a merge has written."""
-        try:
-            return [row.slice for row in self.spark.read.parquet(f"{self.path}/{name}/merge={number}").select("slice").distinct().collect()]
-        except AnalysisException:  # no rows, so no files
-            return []
+        return [slice_no for _, slice_no in self._parts(f"{self.path}/{name}/merge={number}")]
 
     def _settle(self, landed: DataFrame, touched: list[int], number: int) -> DataFrame:
         settled = settled_times(landed, self.bridge)

@@ -102,6 +102,28 @@ def test_only_times_and_trades_are_stored_and_no_feed_is_broadcast(spark, capsys
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
 
 
+def jobs_run(spark, action):
+    """What ``action`` gives, and how many Spark jobs it ran."""
+    context, group = spark.sparkContext, work_dir(spark, "test")
+    context.setJobGroup(group, "counted by a test")
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_stored_slices_are_found_without_reading_rows(spark):
+    feeds = made_up_feeds(spark)
+    book = SettlementBook(spark, work_dir(spark, "test"))
+    for number, increment in enumerate(daily_increments(feeds)):
+        book.merge(increment, number)
+    again, jobs_needed = jobs_run(spark, lambda: SettlementBook(spark, book.path))
+    assert jobs_needed == 0 and again.merges == book.merges
+    for name, merges in book.merges.items():
+        rows = spark.read.parquet(f"{book.path}/{name}").select("merge", "slice").distinct().collect()
+        assert {(merge, slice_no) for slice_no, found in merges.items() for merge in found} == {tuple(row) for row in rows} != set()
+
+
 def test_requests_are_published_once_across_a_restart(spark, sf0001):
     out = work_dir(spark, "test")
     paths = jobs.stage_feeds(spark, sf0001, out)
