Find late instructions with fewer passes over the feeds (recover_late_instructions)

Symptom: Telling late instructions from the others read each micro-batch seven times, and settling the late trades read both response feeds twice.
Evidence: The event log shows one scan for each use of a batch, three of them in the search for late times, and a sampling scan of each response feed before its join.
Fix: One row for each landing time, with its newest and oldest time of receipt, now finds the late rows and the marks for the next batch; the few responses to late trades are stored once and settled from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1564 -> 1238 s, shuffle 5.11 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 5.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 614 -> 609 MB; at 6 GB of input CPU 8026 -> 6297 s, shuffle 38.37 -> 30.83 GB, spill 0.00 -> 0.00 GB, read 42.41 -> 36.43 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 818 -> 851 MB; with hot keys, at 1 GB of input CPU 1530 -> 1148 s, shuffle 5.14 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 5.79 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 635 -> 634 MB.

@@ -39,24 +39,17 @@ WHERE high_ts - received_ts > INTERVAL {LATE_SECONDS} SECOND
 """
 
 
-def newest_by_time(rows: DataFrame) -> DataFrame:
-    """For each ``landed_us`` the greatest ``received_us`` of its rows."""
-    return rows.groupBy("landed_us").agg(F.max("received_us").alias("received_us"))
-
-
-def newest_before(times: DataFrame) -> DataFrame:
-    """For each ``landed_us`` the greatest ``received_us`` of all earlier ones, ``high_us``.
+def newest_before(times: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Add to ``times``, one row for each ``landed_us``, the greatest ``received_us`` of all earlier ones, ``high_us``.
 
     The running maximum is worked out within each minute and carried on from minute to
-    minute, one row each, so no task sees all rows.
+    minute, so no task sees all rows. ``minutes`` has the greatest ``received_us`` of each.
     """
-    times = times.withColumn("minute", F.floor(F.col("landed_us") / MINUTE_US))
     earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (times.groupBy("minute").agg(F.max("received_us").alias("newest"))
-               .select("minute", F.max("newest").over(earlier).alias("carried_us")))
+    carried = minutes.select("minute", F.max("received_us").over(earlier).alias("carried_us"))
     within = Window.partitionBy("minute").orderBy("landed_us").rowsBetween(Window.unboundedPreceding, -1)
-    return (times.withColumn("within_us", F.max("received_us").over(within)).join(carried, "minute")
-            .select("landed_us", F.greatest("within_us", "carried_us").alias("high_us")))
+    return (times.withColumn("within_us", F.max("received_us").over(within)).join(carried, "minute", "left")
+            .withColumn("high_us", F.greatest("within_us", "carried_us")).drop("within_us", "carried_us"))
 
 
 def start_intake(spark: SparkSession, path: str, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -66,27 +59,39 @@ def start_intake(spark: SparkSession, path: str, out: str, trigger: dict | None
     nothing. Each micro-batch leaves two marks for those after it: the newest
     ``received_ts`` at its last landing time, and the newest before that time.
 
-    A row is late by its two times alone. So only these are shuffled, and the few times of
-    late rows then pick the rows. A micro-batch leaves one file of rows in time, so that a
-    stream over them advances as this one did.
+    A row is late by its two times alone. So only these are shuffled, once reduced to the
+    newest and oldest of each landing time, and the few landing times with late rows then
+    pick the rows. A micro-batch leaves one file of rows in time, so that a stream over
+    them advances as this one did.
     """
+    minute = F.floor(F.col("landed_us") / MINUTE_US).alias("minute")
+
     def split(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         rows = batch.withColumns({"landed_us": F.unix_micros("landed_ts"), "received_us": F.unix_micros("received_ts")})
-        times = newest_by_time(rows)
-        last = times.agg(F.max("landed_us")).first()[0]
-        (times.groupBy(F.col("landed_us") == F.lit(last)).agg(F.max("landed_us").alias("landed_us"), F.max("received_us").alias("received_us"))
-         .select("landed_us", "received_us").write.mode("overwrite").parquet(f"{out}/marks/batch={number}"))
+        newest = [F.max(name).alias(name) for name in ("landed_us", "received_us")]
+        rows.groupBy(minute).agg(*newest).write.mode("overwrite").parquet(f"{out}/minutes/batch={number}")
+        minutes = session.read.parquet(f"{out}/minutes/batch={number}")
+        last = F.lit(minutes.agg(F.max("landed_us")).first()[0]).cast("long")
+        times = rows.select("landed_us", "received_us", F.col("received_us").alias("oldest_us"))
         if number > 0:
-            marks = session.read.parquet(f"{out}/marks").where(F.col("batch") < number).drop("batch")
-            times = newest_by_time(times.unionByName(marks))
-        placed = rows.select("landed_us", "received_us").distinct().join(newest_before(times), "landed_us")
-        (placed.where(F.col("high_us") - F.col("received_us") > LATE_SECONDS * 1_000_000)
-         .write.mode("overwrite").parquet(f"{out}/late_times/batch={number}"))
-        late = session.read.parquet(f"{out}/late_times/batch={number}")
-        (rows.join(late.drop("high_us"), ["landed_us", "received_us"], "left_anti").select(batch.columns).coalesce(1)
+            marks = session.read.parquet(f"{out}/marks").where(F.col("batch") < number)
+            minutes = minutes.unionByName(marks.select(minute, "landed_us", "received_us")).groupBy("minute").agg(*newest)
+            times = times.unionByName(marks.select("landed_us", "received_us", F.lit(None).cast("long").alias("oldest_us")))
+        times = (times.groupBy("landed_us").agg(F.max("received_us").alias("received_us"), F.min("oldest_us").alias("oldest_us"))
+                 .select("*", minute))
+        late_us = LATE_SECONDS * 1_000_000
+        (newest_before(times, minutes).where((F.col("high_us") - F.col("oldest_us") > late_us) | F.col("landed_us").eqNullSafe(last))
+         .select("landed_us", "received_us", "high_us").write.mode("overwrite").parquet(f"{out}/late_times/batch={number}"))
+        found = session.read.parquet(f"{out}/late_times/batch={number}")
+        (found.where(F.col("landed_us").eqNullSafe(last))
+         .selectExpr("inline(array(struct(landed_us, received_us), struct(landed_us - 1 AS landed_us, high_us AS received_us)))")
+         .write.mode("overwrite").parquet(f"{out}/marks/batch={number}"))
+        found = found.select(F.col("landed_us").alias("found_us"), "high_us")
+        is_late = F.expr(f"landed_us = found_us AND high_us - received_us > {late_us}")
+        (rows.join(found, is_late, "left_anti").select(batch.columns).coalesce(1)
          .write.mode("overwrite").options(**replay.STAGED).parquet(f"{out}/on_time/batch-{number:05d}"))
-        (rows.join(late, ["landed_us", "received_us"]).select(*batch.columns, F.timestamp_micros("high_us").alias("high_ts"))
+        (rows.join(found, is_late).select(*batch.columns, F.timestamp_micros("high_us").alias("high_ts"))
          .write.mode("overwrite").parquet(f"{out}/late/batch={number}"))
 
     return (jobs.stream_of(spark, path, "fx_instructions").writeStream.foreachBatch(split)
@@ -106,6 +111,12 @@ def late_settlements(late: DataFrame, instructions: DataFrame) -> DataFrame:
     return trades.open_settlements(late.join(first, ["instruction_id", "landed_ts"])).join(highs, ["settlement_id", "landed_ts"])
 
 
+def stored_answers(settlements: DataFrame, responses: DataFrame, path: str) -> DataFrame:
+    """The usable ``responses`` to ``settlements``, written to ``path``."""
+    barriers.usable(responses).join(settlements.select("settlement_id"), "settlement_id", "left_semi").write.parquet(path)
+    return settlements.sparkSession.read.parquet(path)
+
+
 def recover_late_instructions(spark: SparkSession, folder: str) -> DataFrame:
     """Every late trade, how far behind it landed, and how it ended once it was settled after all."""
     out = work_dir(spark, "recover_late_instructions")
@@ -115,9 +126,11 @@ def recover_late_instructions(spark: SparkSession, folder: str) -> DataFrame:
     jobs.start_settlement(spark, paths | {"fx_instructions": f"{out}/on_time/batch-*"}, out, ("completions",),
                           max_files={"fx_instructions": 1}).awaitTermination()
     feeds = load_feeds(spark, folder)
-    # They are stored first, as settling reads them several times.
+    # They and their responses are stored first, as settling reads them several times.
     late_settlements(spark.read.parquet(f"{out}/late").drop("batch"), feeds.instructions).write.parquet(f"{out}/late_settlements")
-    (barriers.settle(spark.read.parquet(f"{out}/late_settlements"), feeds.receipts, feeds.status_reports)
+    settlements = spark.read.parquet(f"{out}/late_settlements")
+    (barriers.settle(settlements, *[stored_answers(settlements, responses, f"{out}/late_{name}")
+                                    for name, responses in (("receipts", feeds.receipts), ("status_reports", feeds.status_reports))])
      .withColumn("behind_ms", millis_between("start_ts", "high_ts")).write.parquet(f"{out}/recovered"))
     recovered = spark.read.parquet(f"{out}/recovered")
     # Merges of the live settlement have numbers from zero.
