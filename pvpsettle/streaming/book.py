@@ -19,6 +19,7 @@ from collections import defaultdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import is_complete, millis_between
 from ..operators import barriers, trades
@@ -33,6 +34,7 @@ SHORTEST_SLICE = 10 * 60
 MOST_LEGS = 2
 # In which merge a settlement was opened, reserved and completed.
 MARKS = ("opened_in", "ready_in", "completed_in")
+KNOWN = ", ".join(["settlement_id string", *[f"{mark} long" for mark in MARKS]])
 # Longest time from the start of a settlement to an answer that still counts.
 REACH_SECONDS = 2 * barriers.DEADLINE_SECONDS
 
@@ -147,9 +149,10 @@ class SettlementBook:
             found[slice_no].append(merge)
         return found
 
-    def _read(self, name: str, parts: list[tuple[int, int]]) -> DataFrame:
-        """The given (merge, slice) folders only."""
-        return (self.spark.read.option("basePath", f"{self.path}/{name}")
+    def _read(self, name: str, parts: list[tuple[int, int]], schema: StructType | str | None = None) -> DataFrame:
+        """The given (merge, slice) folders only; with a ``schema``, Spark need not open a file to find it."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return (reader.option("basePath", f"{self.path}/{name}")
                 .parquet(*[f"{self.path}/{name}/merge={merge}/slice={slice_no}" for merge, slice_no in parts]))
 
     def _slices(self) -> Column:
@@ -180,15 +183,16 @@ class SettlementBook:
             return self.nothing(events)
         for slice_no in touched:
             self.merges["events"][slice_no].append(number)
-        landed = self._read("events", [(merge, slice_no) for slice_no in touched for merge in self.merges["events"][slice_no]])
-        (self._settle(landed, touched, number).write.mode("overwrite").option("compression", "zstd").partitionBy("slice")
+        landed = self._read("events", [(merge, slice_no) for slice_no in touched for merge in self.merges["events"][slice_no]], events.schema)
+        settlements = self._settle(landed, touched, number)
+        (settlements.write.mode("overwrite").option("compression", "zstd").partitionBy("slice")
          .parquet(f"{self.path}/settlements/merge={number}"))
         settled = self._written("settlements", number)
         if not settled:
             return self.nothing(events)
         for slice_no in settled:
             self.merges["settlements"][slice_no].append(number)
-        return describe_settlements(self.spark.read.parquet(f"{self.path}/settlements/merge={number}"), self.bridge)
+        return describe_settlements(self.spark.read.schema(settlements.schema).parquet(f"{self.path}/settlements/merge={number}"), self.bridge)
 
     def nothing(self, events: DataFrame) -> DataFrame:
         """The columns of :meth:`merge`, without rows."""
@@ -205,7 +209,7 @@ class SettlementBook:
         before = [(merges[-1], slice_no) for slice_no in touched if (merges := self.merges["settlements"][slice_no])]
         marks = dict(zip(MARKS, (F.lit(True), F.col("ready_ts").isNotNull(), F.col("completed_ts").isNotNull()), strict=True))
         if before:
-            known = self._read("settlements", before).select("settlement_id", *[F.col(mark).alias(f"was_{mark}") for mark in marks])
+            known = self._read("settlements", before, KNOWN).select("settlement_id", *[F.col(mark).alias(f"was_{mark}") for mark in marks])
             settled = settled.join(known.hint("merge"), "settlement_id", "left")
         for mark, reached in marks.items():
             earlier = F.col(f"was_{mark}") if before else F.lit(None).cast("long")

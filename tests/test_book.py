@@ -124,6 +124,17 @@ def test_stored_slices_are_found_without_reading_rows(spark):
         assert {(merge, slice_no) for slice_no, found in merges.items() for merge in found} == {tuple(row) for row in rows} != set()
 
 
+def test_known_columns_are_not_looked_up_in_the_files(spark):
+    feeds = made_up_feeds(spark)
+    events = feed_events(feeds.instructions, feeds.receipts, feeds.status_reports)
+    book = SettlementBook(spark, work_dir(spark, "test"))
+    book.merge(events, 0)
+    parts = [(merge, slice_no) for slice_no, merges in book.merges["events"].items() for merge in merges]
+    stored, jobs_needed = jobs_run(spark, lambda: book._read("events", parts, events.schema))
+    assert jobs_needed == 0 and set(events.columns) < set(stored.columns)
+    assert {row.feed for row in stored.select("feed").distinct().collect()} == {"instruction", "reservation", "payment"}
+
+
 def test_requests_are_published_once_across_a_restart(spark, sf0001):
     out = work_dir(spark, "test")
     paths = jobs.stage_feeds(spark, sf0001, out)
